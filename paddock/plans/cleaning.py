@@ -76,14 +76,6 @@ def year_range(spark: SparkSession, base: str, start: int = WINDOW_START,
     return year_range_scan(read_table(spark, base, "race_results"), start, end)
 
 
-def decode_race_ids(spark: SparkSession, base: str) -> DataFrame:
-    """Year, venue, meeting, day and race number of every stored race."""
-    ids = read_table(spark, base, "race_info").select("race_id").distinct()
-    parts = R.decode_race_id("race_id")
-    return ids.select("race_id", *[v.alias(k) for k, v in parts.items()]).select(
-        "race_id", "year", "venue_code", "venue", "meeting", "day", "race_no")
-
-
 def exclude_maiden_races(spark: SparkSession, base: str,
                          words: tuple[str, ...] = ("新馬", "未勝利")) -> DataFrame:
     """Races whose name marks neither a debut nor a maiden race."""
@@ -159,3 +151,35 @@ def month_spine(spark: SparkSession, base: str) -> DataFrame:
         F.date_format("m", "MM").alias("month"),
         F.date_format("m", "yyyyMM").alias("ym"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+MONTH_SPINE_SQL = """
+WITH d AS (SELECT try_strptime(date_text, '%Y年%m月%d日') AS d FROM race_info),
+b AS (SELECT date_trunc('month', min(d)) AS lo, date_trunc('month', max(d)) AS hi FROM d)
+SELECT strftime(m, '%Y') AS year, strftime(m, '%m') AS month, strftime(m, '%Y%m') AS ym
+FROM b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) g(m) WHERE b.lo IS NOT NULL"""
+
+DISTINCT_HORSE_IDS_SQL = """
+SELECT horse_id, CAST(row_number() OVER (ORDER BY horse_id) - 1 AS BIGINT) AS seq
+FROM (SELECT DISTINCT horse_id FROM race_results WHERE horse_id IS NOT NULL)"""
+
+YEAR_RANGE_SCAN_SQL = """
+SELECT *, CAST(substr(race_id, 1, 4) AS INTEGER) AS year FROM race_results
+WHERE TRY_CAST(substr(race_id, 1, 4) AS INTEGER) BETWEEN 2018 AND 2024"""
+
+EXCLUDE_MAIDEN_RACES_SQL = """
+SELECT race_id, race_name FROM (SELECT DISTINCT * FROM race_info)
+WHERE race_name IS NULL OR (NOT contains(race_name, '新馬') AND NOT contains(race_name, '未勝利'))"""
+
+TABLE_PROFILE_SQL = """
+WITH cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'race_results'),
+t AS (SELECT count(*) AS n FROM race_results),
+u AS (UNPIVOT race_results ON COLUMNS(*) INTO NAME column_name VALUE value),
+k AS (SELECT column_name, count(*) AS nonnull, count(DISTINCT value) AS distinct_values
+      FROM u GROUP BY column_name)
+SELECT c.column_name, CAST(t.n AS BIGINT) AS rows, CAST(t.n - coalesce(k.nonnull, 0) AS BIGINT) AS nulls,
+  CAST(coalesce(k.distinct_values, 0) AS BIGINT) AS distinct_values
+FROM cols c CROSS JOIN t LEFT JOIN k USING (column_name)"""
