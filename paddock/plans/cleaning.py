@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions import racing as R
 from paddock.operators import clean
+from paddock.session import dataset_dir
+from paddock.sources.store import snapshot_table
 from paddock.sources.tables import read_table, year_range_scan
 
 # The modelling window the breeding statistics look back from.
@@ -153,6 +155,42 @@ def month_spine(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def history_for_card_horses(spark: SparkSession, base: str) -> DataFrame:
+    """Past starts of exactly the horses declared on race cards.
+
+    A left semi-join on the exact horse ID string; the card side is
+    reduced to distinct IDs first, and Spark broadcasts it when its
+    measured size allows.
+    """
+    history = read_table(spark, base, "horse_history").dropDuplicates(["horse_id", "source_pos"])
+    declared = read_table(spark, base, "race_cards").select("horse_id").distinct()
+    return history.join(declared, "horse_id", "left_semi").select(
+        "horse_id", "source_pos", "race_date", "meeting", "finish_rank")
+
+
+def snapshot_consolidated_tables(spark: SparkSession, base: str, prefix: str = "racing",
+                                 refresh: bool = False) -> DataFrame:
+    """Store the cleaned result, race-info and history tables under a prefix.
+
+    Each table is written once per prefix and read back afterwards; a
+    second call without ``refresh`` writes nothing and returns the stored
+    counts even if the inputs changed.  Returns each stored table's name
+    and row count.
+    """
+    builds = {
+        f"{prefix}_results": lambda: cleaned_results(spark, base),
+        f"{prefix}_info": lambda: cleaned_info(spark, base),
+        f"{prefix}_history": lambda: cleaned_history(spark, base),
+    }
+    out = None
+    for name, build in builds.items():
+        stored = snapshot_table(spark, build, dataset_dir(spark, base, "snapshots", name), refresh=refresh)
+        counted = stored.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+            F.lit(name).alias("name"), "rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -183,3 +221,8 @@ k AS (SELECT column_name, count(*) AS nonnull, count(DISTINCT value) AS distinct
 SELECT c.column_name, CAST(t.n AS BIGINT) AS rows, CAST(t.n - coalesce(k.nonnull, 0) AS BIGINT) AS nulls,
   CAST(coalesce(k.distinct_values, 0) AS BIGINT) AS distinct_values
 FROM cols c CROSS JOIN t LEFT JOIN k USING (column_name)"""
+
+HISTORY_FOR_CARD_HORSES_SQL = """
+SELECT horse_id, source_pos, race_date, meeting, finish_rank
+FROM (SELECT DISTINCT * FROM horse_history)
+WHERE horse_id IN (SELECT horse_id FROM race_cards WHERE horse_id IS NOT NULL)"""

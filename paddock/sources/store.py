@@ -49,22 +49,22 @@ def snapshot_table(spark: SparkSession, build: Callable[[], DataFrame], path: st
 
 
 def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None, dynamic: bool = True) -> DataFrame:
     """Replace the table at ``path`` with ``new_contents`` via a staging copy.
 
     ``new_contents`` may read the table at ``path``: it is first written
     to a fresh staging folder beside the table, and the live table is
-    then rewritten from the staged files.  With ``partition_by`` only the
-    partitions present in the staged rows are rewritten (dynamic
-    partition overwrite).
+    then rewritten from the staged files.  With ``partition_by`` and
+    ``dynamic`` only the partitions present in the staged rows are
+    rewritten (dynamic partition overwrite); otherwise the whole table is.
     """
     stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     write_table(new_contents, stage, partition_by)
     staged = spark.read.parquet(stage)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
-        if partition_by:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode",
+                       "dynamic" if partition_by and dynamic else "static")
         write_table(staged, path, partition_by)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -72,15 +72,18 @@ def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
 
 
 def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
-                 skip: bool = True, partition_by: list[str] | None = None) -> DataFrame:
+                 skip: bool = True, partition_by: list[str] | None = None,
+                 keys: DataFrame | None = None) -> DataFrame:
     """Merge ``incoming`` rows into the stored table at ``path`` by ``key``.
 
     With ``skip`` keys already stored keep their rows and only new keys
     are appended (``left_anti`` then append, no rewrite).  Without it,
     every stored row of an incoming key is replaced by that key's
     incoming rows; only the partitions holding incoming keys are
-    rewritten.  Running the same upsert twice leaves the table as after
-    the first run.
+    rewritten.  ``keys`` names the replaced keys when some of them have
+    no incoming rows (their stored rows are then only removed); it must
+    carry the ``partition_by`` columns too.  Running the same upsert twice
+    leaves the table as after the first run.
     """
     incoming = incoming.persist()
     try:
@@ -88,18 +91,27 @@ def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[
             write_table(incoming, path, partition_by)
             return spark.read.parquet(path)
         stored = spark.read.parquet(path)
-        keys = incoming.select(*key).distinct()
+        part_cols = list(partition_by or [])
+        if keys is None:
+            keys = incoming.select(*key, *[c for c in part_cols if c not in key]).distinct()
         if skip:
             fresh = incoming.join(stored.select(*key).distinct(), key, "left_anti")
             write_table(fresh.select(*stored.columns), path, partition_by, mode="append")
             return spark.read.parquet(path)
         if partition_by:
-            touched = incoming.select(*partition_by).distinct()
+            touched = keys.select(*partition_by).distinct()
             scope = stored.join(touched, partition_by, "left_semi")
         else:
             scope = stored
-        kept = scope.join(keys, key, "left_anti")
-        merged = kept.unionByName(incoming.select(*stored.columns))
+        key_set = keys.select(*key).distinct()
+        merged = scope.join(key_set, key, "left_anti").unionByName(incoming.select(*stored.columns))
+        if partition_by:
+            emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
+            if emptied.limit(1).count() > 0:
+                # A partition loses every row; dynamic overwrite cannot empty it,
+                # so the whole table is rewritten instead.
+                whole = stored.join(key_set, key, "left_anti").unionByName(incoming.select(*stored.columns))
+                return staged_replace(spark, whole, path, partition_by, dynamic=False)
         return staged_replace(spark, merged, path, partition_by)
     finally:
         incoming.unpersist()
