@@ -133,11 +133,12 @@ def _condition_columns(name_col: str, data_col: str):
     ]
 
 
-def clean_card(cards: DataFrame) -> DataFrame:
+def clean_card(cards: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed serving rows from card snapshots; no row is dropped.
 
     Unlike results, a card row without a body weight is kept with a null
-    weight, and odds of ``---.-`` or ``取消`` become null.
+    weight, and odds of ``---.-`` or ``取消`` become null.  Columns named
+    in ``keep`` ride along unchanged.
     """
     rows = cards.dropDuplicates(["race_id", "captured_at", "horse_id"])
     conds = _condition_columns("race_name", "race_data")
@@ -153,6 +154,7 @@ def clean_card(cards: DataFrame) -> DataFrame:
         F.col("odds").try_cast("double").alias("win_odds"),
         F.col("popularity").try_cast("int").alias("popularity"),
         conds[2], conds[1], conds[3], conds[4],
+        *(keep or []),
     )
 
 

@@ -10,18 +10,7 @@ from paddock.operators import form
 from paddock.plans.cleaning import cleaned_history, cleaned_runners
 from paddock.session import dataset_dir
 from paddock.sources.store import snapshot_table
-
-# The 24 model inputs, in the order the models expect them.
-FEATURES = [
-    "bracket_no", "horse_no", "carried_weight", "win_odds", "popularity",
-    "distance", "weather", "surface", "going", "sex", "age", "weight",
-    "weight_change", "prev_rank_1", "prev_rank_2", "prev_rank_3",
-    "prev_rank_4", "prev_rank_5", "career_mean_rank", "prev_gap_1",
-    "prev_gap_2", "prev_gap_3", "prev_gap_4", "prev_gap_5",
-]
-CATEGORIES = ["weather", "surface", "going", "sex"]
-HISTORY_FEATURES = [f"prev_rank_{i}" for i in range(1, 6)] + ["career_mean_rank"] + [
-    f"prev_gap_{i}" for i in range(1, 6)]
+from paddock.sources.tables import CATEGORIES, FEATURES, HISTORY_FEATURES
 
 # Year splits by race-ID year.
 SPLITS = {"train": (2019, 2022), "valid": (2023, 2023), "test": (2024, 2024)}
