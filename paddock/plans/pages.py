@@ -79,6 +79,11 @@ def extract_race_info(spark: SparkSession, base: str) -> DataFrame:
     return X.extract_race_info(elements_of(spark, base, ["race"]))
 
 
+def extract_payouts(spark: SparkSession, base: str) -> DataFrame:
+    """Payout rows of race pages in the stored form: one row per bet type, items one per line."""
+    return X.extract_payout_rows(elements_of(spark, base, ["race"]))
+
+
 def extract_history(spark: SparkSession, base: str) -> DataFrame:
     return X.extract_history(elements_of(spark, base, ["horse"]))
 
