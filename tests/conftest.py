@@ -46,11 +46,29 @@ def tiny_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(small_dir):
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+def duck_views(folder: str):
     con = duckdb.connect()
     for name in SOURCE_TABLES:
-        path = os.path.join(small_dir, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(small_dir):
+    con = duck_views(small_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duck_views(odd_dir)
     yield con
     con.close()
