@@ -40,6 +40,11 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
