@@ -78,7 +78,7 @@ def test_prior_starts_pairs_are_strictly_earlier(spark):
     horses = [f"h{i:03d}" for i in range(15)]
     history = _history(rng, horses)
     runners = _runners(rng, horses, history)
-    with_meeting = [h + ("3中山6" if h[4] else "大井") for h in history]
+    with_meeting = [h + ("3中山6" if h[4] else "大井",) for h in history]
     hist_df = spark.createDataFrame(
         with_meeting, "horse_id string, source_pos int, race_date date, rank int, central boolean, meeting string")
     run_df = spark.createDataFrame(runners, "race_id string, horse_id string, race_date date")
