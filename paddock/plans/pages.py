@@ -3,6 +3,13 @@
 Every job filters pages by kind before the Python decode and walk (the
 filter reaches the Parquet scan; it cannot pass through the Python
 stages), and walks only the element tags its rules need.
+
+The extraction rules join several subsets of a page's elements (rows,
+cells, links, table summaries).  To run the Python walk once per job
+rather than once per subset, a job writes its element rows to a table
+under the checkpoint folder and every rule reads that table.  The
+written table also cuts the lineage: a lost executor re-reads element
+rows instead of walking pages again.
 """
 
 from __future__ import annotations
@@ -18,13 +25,31 @@ from paddock.sources.tables import HISTORY_COLUMNS, RESULT_COLUMNS, read_table
 
 
 def stored_pages(spark: SparkSession, base: str, kinds: list[str] | None = None) -> DataFrame:
+    """Stored pages of the given kinds, spread over at least as many tasks as there are cores.
+
+    A large page table already scans as many splits; a small one may be a
+    single split, and the Python decode and walk would then run in one
+    task.  Only then are the pages hashed on their key across the cores.
+    """
     pages = read_table(spark, base, "race_pages")
-    return pages.where(F.col("kind").isin(*kinds)) if kinds else pages
+    if kinds:
+        pages = pages.where(F.col("kind").isin(*kinds))
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "kind", "page_key", "captured_at")
+    return pages
+
+
+def walked(spark: SparkSession, base: str, pages: DataFrame, tags, name: str) -> DataFrame:
+    """Element rows of ``pages``, walked once and stored as the table ``elements/<name>``."""
+    path = dataset_dir(spark, base, "elements", name)
+    write_table(P.page_elements(P.decode_pages(pages), tags), path)
+    return spark.read.parquet(path)
 
 
 def elements_of(spark: SparkSession, base: str, kinds: list[str]) -> DataFrame:
     tags = set().union(*[X.TAGS_FOR[k] for k in kinds])
-    return P.page_elements(P.decode_pages(stored_pages(spark, base, kinds)), tags)
+    return walked(spark, base, stored_pages(spark, base, kinds), tags, "-".join(sorted(kinds)))
 
 
 def page_transcode(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +78,7 @@ def latest_page_per_key(spark: SparkSession, base: str) -> DataFrame:
 
 def html_tables(spark: SparkSession, base: str) -> DataFrame:
     """Every table of every decodable page, row by row."""
-    elements = P.page_elements(P.decode_pages(stored_pages(spark, base)), {"table", "tr", "td", "th"})
+    elements = walked(spark, base, stored_pages(spark, base), {"table", "tr", "td", "th"}, "all-tables")
     return X.html_tables(elements)
 
 
@@ -94,25 +119,28 @@ def extract_card(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_pedigree(spark: SparkSession, base: str) -> DataFrame:
     """Complete pedigrees; pages with any other link count go to a quarantine table."""
-    elements = elements_of(spark, base, ["ped"]).persist()
-    try:
-        write_table(X.pedigree_quarantine(elements), dataset_dir(spark, base, "quarantine", "pedigree"))
-        path = dataset_dir(spark, base, "extracted", "pedigree")
-        write_table(X.extract_pedigree(elements), path)
-    finally:
-        elements.unpersist()
+    elements = elements_of(spark, base, ["ped"])
+    write_table(X.pedigree_quarantine(elements), dataset_dir(spark, base, "quarantine", "pedigree"))
+    path = dataset_dir(spark, base, "extracted", "pedigree")
+    write_table(X.extract_pedigree(elements), path)
     return spark.read.parquet(path)
 
 
+# Element tags the audit rules read: tables, their rows and cells, and links.
+AUDIT_TAGS = {"table", "tr", "td", "th", "a"}
+
+
 def extraction_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Status of every stored page; pages that are not usable are written to quarantine."""
-    decoded = P.decode_pages(stored_pages(spark, base)).persist()
-    try:
-        elements = P.page_elements(decoded, X.ALL_TAGS)
-        path = dataset_dir(spark, base, "audit")
-        write_table(X.extraction_audit(decoded, elements), path)
-    finally:
-        decoded.unpersist()
+    """Status of every stored page; pages that are not usable are written to quarantine.
+
+    The charset check decodes every page; the walk reads the stored
+    element rows, so the Python walk runs once.
+    """
+    pages = stored_pages(spark, base)
+    status = P.decode_pages(pages).select("kind", "page_key", "captured_at", "ok")
+    elements = walked(spark, base, pages, AUDIT_TAGS, "audit")
+    path = dataset_dir(spark, base, "audit")
+    write_table(X.extraction_audit(status, elements), path)
     audit = spark.read.parquet(path)
     write_table(audit.where(F.col("status") != "ok"), dataset_dir(spark, base, "quarantine", "pages"))
     return audit
@@ -155,15 +183,12 @@ def keyed_upsert_history(spark: SparkSession, base: str) -> DataFrame:
     pages = stored_pages(spark, base, ["horse"])
     newest = pages.withColumn("_latest", F.max("captured_at").over(Window.partitionBy("kind", "page_key")))
     latest = newest.where(F.col("captured_at") == F.col("_latest")).drop("_latest")
-    elements = P.page_elements(P.decode_pages(latest), X.TAGS_FOR["horse"]).persist()
-    try:
-        keys = X.history_tables(elements).select(F.col("page_key").alias("horse_id")).distinct().select(
-            "horse_id", born)
-        incoming = X.extract_history(elements).select(*columns, born)
-        stored = keyed_upsert(spark, incoming, path, ["horse_id"], skip=False,
-                              partition_by=["born"], keys=keys)
-    finally:
-        elements.unpersist()
+    elements = walked(spark, base, latest, X.TAGS_FOR["horse"], "horse-latest")
+    keys = X.history_tables(elements).select(F.col("page_key").alias("horse_id")).distinct().select(
+        "horse_id", born)
+    incoming = X.extract_history(elements).select(*columns, born)
+    stored = keyed_upsert(spark, incoming, path, ["horse_id"], skip=False,
+                          partition_by=["born"], keys=keys)
     return stored.select(*columns)
 
 
@@ -176,12 +201,11 @@ def ingest_crawl_batch(spark: SparkSession, base: str) -> DataFrame:
     and pedigrees replace the horse's stored rows.  Returns, per table,
     the rows this batch brought and the rows now stored.
     """
-    decoded = P.decode_pages(stored_pages(spark, base, ["race", "horse", "ped"]))
-    walked_path = dataset_dir(spark, base, "ingest", "_elements")
-    write_table(P.page_elements(decoded, X.ALL_TAGS), walked_path)
-    elements = spark.read.parquet(walked_path)
+    pages = stored_pages(spark, base, ["race", "horse", "ped"])
+    elements = walked(spark, base, pages, X.ALL_TAGS, "ingest")
+    status = P.decode_pages(pages).select("kind", "page_key", "captured_at", "ok")
 
-    write_table(X.extraction_audit(decoded, elements).where(F.col("status") != "ok"),
+    write_table(X.extraction_audit(status, elements).where(F.col("status") != "ok"),
                 dataset_dir(spark, base, "ingest", "quarantine"))
     race_year = F.substring("race_id", 1, 4).try_cast("int").alias("year")
     born = F.substring("horse_id", 1, 4).alias("born")
