@@ -21,8 +21,11 @@ def clean_race_results(results: DataFrame) -> DataFrame:
     Repeated extractions count once.  Non-finishers (no digit in the
     rank) and unweighed runners (no digit in the body weight) are
     dropped; names, jockey, trainer, time and margin are not kept.
+
+    The rows are hashed on ``horse_id`` for the de-duplication, so the
+    per-horse form window downstream reuses this shuffle.
     """
-    rows = results.dropDuplicates(["race_id", "horse_id"])
+    rows = results.repartition("horse_id").dropDuplicates(["race_id", "horse_id"])
     return rows.where(R.has_digit(R.rank_text("finish_rank")) & R.has_digit("body_weight")).select(
         "race_id", "horse_id", "jockey_id",
         R.rank_number("finish_rank").alias("finish_rank"),
@@ -58,8 +61,12 @@ def clean_history(history: DataFrame) -> DataFrame:
     A horse page loaded twice repeats all its rows; rows with the same
     ``(horse_id, source_pos)`` count once.  Non-finishes and rows whose
     date does not parse are dropped.
+
+    The rows are hashed on ``horse_id`` for the de-duplication; the form
+    window and the per-horse yearly aggregates then need no other
+    shuffle of the history.
     """
-    rows = history.dropDuplicates(["horse_id", "source_pos"])
+    rows = history.repartition("horse_id").dropDuplicates(["horse_id", "source_pos"])
     return rows.where(R.has_digit(R.rank_text("finish_rank"))).select(
         "horse_id", "source_pos",
         R.slash_date("race_date").alias("race_date"),
