@@ -11,7 +11,8 @@ due range, ``post_time - 3 minutes <= captured_at < post_time``.
   nothing.
 * ``outbox_stream`` writes one report message per race.  A batch scores
   only races that have no message yet (``left_anti`` against the
-  outbox), so a restart or a replayed batch never writes a second one.
+  outbox partitions of the batch's race days), so a restart or a replayed
+  batch never writes a second one.
 
 Both run from a checkpoint, with ``trigger(availableNow=True)`` for
 batch-style runs; the same code runs continuously with a processing-time
@@ -106,8 +107,11 @@ def outbox_stream(spark: SparkSession, cards_path: str, schedule: DataFrame, his
     def deliver(batch: DataFrame, batch_id: int) -> None:
         due = earliest_capture(due_rows(batch, schedule))
         if committed(spark, out):
-            due = due.join(spark.read.schema(OUTBOX_SCHEMA).parquet(out).select("race_id"),
-                           "race_id", "left_anti")
+            # Only the race days of this batch are read from the outbox, so
+            # the check does not grow with the outbox's history.
+            days = _race_day(due).select("race_day").distinct()
+            sent = spark.read.schema(OUTBOX_SCHEMA).parquet(out).join(days, "race_day", "left_semi")
+            due = due.join(sent.select("race_id"), "race_id", "left_anti")
         due = due.persist()
         try:
             if due.isEmpty():
