@@ -72,6 +72,13 @@ def duck(small_dir):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def mid_duck(mid_dir):
+    con = duck_views(mid_dir)
+    yield con
+    con.close()
+
+
 @pytest.fixture(scope="session")
 def odd_duck(odd_dir):
     con = duck_views(odd_dir)
