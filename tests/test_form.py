@@ -13,6 +13,8 @@ import datetime as dt
 import random
 from statistics import mean
 
+import pytest
+
 from paddock.operators import form
 
 N = 5
@@ -55,14 +57,16 @@ def _expected(runner, history):
             + tuple(gaps))
 
 
-def test_form_features_equal_direct_computation(spark):
+@pytest.mark.parametrize("hot_rows", [form.HOT_HORSE_ROWS, 1, 8])
+def test_form_features_equal_direct_computation(spark, hot_rows):
+    """Every horse through the window, every horse through the per-day path, and a mix."""
     rng = random.Random(11)
     horses = [f"h{i:03d}" for i in range(40)]
     history = _history(rng, horses)
     runners = _runners(rng, horses, history)
     hist_df = spark.createDataFrame(history, "horse_id string, source_pos int, race_date date, rank int, central boolean")
     run_df = spark.createDataFrame(runners, "race_id string, horse_id string, race_date date")
-    got = form.form_features(run_df, hist_df).collect()
+    got = form.form_features(run_df, hist_df, hot_rows=hot_rows).collect()
     cols = (["race_id", "horse_id"] + [f"prev_rank_{i}" for i in range(1, N + 1)]
             + ["career_mean_rank", "central_starts"] + [f"prev_gap_{i}" for i in range(1, N + 1)])
     got_rows = sorted(tuple(r[c] for c in cols) for r in got)
