@@ -141,10 +141,16 @@ def stream_due_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_prediction_outbox(spark: SparkSession, base: str) -> DataFrame:
-    """One report message per race with a due card, written exactly once by a stream."""
+    """One report message per race with a due card, written exactly once by a stream.
+
+    The history is cleaned once when the stream starts and stored beside
+    it, so each batch reads the typed, de-duplicated rows of its card
+    horses instead of cleaning the whole history again.
+    """
     root = dataset_dir(spark, base, "streams", "outbox")
+    write_table(cleaned_history(spark, base), f"{root}/history")
     query = outbox_stream(spark, table_path(base, "race_cards"), read_table(spark, base, "race_schedule"),
-                          cleaned_history(spark, base), gbt_model(spark, base), mlp_model(spark, base),
+                          spark.read.parquet(f"{root}/history"), gbt_model(spark, base), mlp_model(spark, base),
                           f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     if not committed(spark, f"{root}/table"):
