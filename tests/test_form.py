@@ -77,6 +77,30 @@ def test_form_features_equal_direct_computation(spark, hot_rows):
         assert (g[7] is None and w[7] is None) or abs(g[7] - w[7]) < 1e-9, (g, w)
 
 
+def test_hot_horse_with_many_starts_per_day(spark):
+    """One horse ID holds most rows, dozens of them on the same days (a placeholder ID, say)."""
+    rng = random.Random(3)
+    horses = [f"h{i:03d}" for i in range(10)]
+    history = _history(rng, horses)
+    for pos in range(400):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.choice([2, 5, 5, 9, 20]))
+        history.append(("h-placeholder", pos, day, rng.randint(1, 16), rng.random() < 0.5))
+    runners = _runners(rng, horses + ["h-placeholder"], history)
+    runners += [(f"p{j}", "h-placeholder", dt.date(2024, 1, 1) + dt.timedelta(days=d))
+                for j, d in enumerate([5, 6, 9, 21, 21, 0])]
+    hist_df = spark.createDataFrame(history, "horse_id string, source_pos int, race_date date, rank int, central boolean")
+    run_df = spark.createDataFrame(runners, "race_id string, horse_id string, race_date date")
+    got = form.form_features(run_df, hist_df, hot_rows=100).collect()
+    cols = (["race_id", "horse_id"] + [f"prev_rank_{i}" for i in range(1, N + 1)]
+            + ["career_mean_rank", "central_starts"] + [f"prev_gap_{i}" for i in range(1, N + 1)])
+    got_rows = sorted(tuple(r[c] for c in cols) for r in got)
+    want = sorted(_expected(r, history) for r in runners)
+    assert len(got_rows) == len(runners)
+    for g, w in zip(got_rows, want):
+        assert g[:7] == w[:7] and g[8:] == w[8:], (g, w)
+        assert (g[7] is None and w[7] is None) or abs(g[7] - w[7]) < 1e-9, (g, w)
+
+
 def test_prior_starts_pairs_are_strictly_earlier(spark):
     rng = random.Random(5)
     horses = [f"h{i:03d}" for i in range(15)]
