@@ -14,7 +14,7 @@ rows instead of walking pages again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import extract as X
@@ -181,8 +181,11 @@ def keyed_upsert_history(spark: SparkSession, base: str) -> DataFrame:
     if not committed(spark, path):
         write_table(read_table(spark, base, "horse_history").select(*columns, born), path, ["born"])
     pages = stored_pages(spark, base, ["horse"])
-    newest = pages.withColumn("_latest", F.max("captured_at").over(Window.partitionBy("kind", "page_key")))
-    latest = newest.where(F.col("captured_at") == F.col("_latest")).drop("_latest")
+    # The newest capture time per page is a partially aggregated group-by;
+    # pages are matched to it on (kind, key, time), so a page captured very
+    # many times does not bring every copy's body into one task.
+    newest = pages.groupBy("kind", "page_key").agg(F.max("captured_at").alias("captured_at"))
+    latest = pages.join(newest, ["kind", "page_key", "captured_at"], "left_semi")
     elements = walked(spark, base, latest, X.TAGS_FOR["horse"], "horse-latest")
     keys = X.history_tables(elements).select(F.col("page_key").alias("horse_id")).distinct().select(
         "horse_id", born)

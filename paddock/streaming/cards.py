@@ -23,9 +23,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.report import earliest_capture
 from paddock.operators.schedule import post_and_due_times
 from paddock.plans.cleaning import cleaned_history
 from paddock.plans.models import gbt_model, mlp_model
@@ -60,12 +61,6 @@ def due_rows(batch: DataFrame, schedule: DataFrame) -> DataFrame:
     return rows.where((F.col("captured_at") >= F.col("due_at")) & (F.col("captured_at") < F.col("post_time")))
 
 
-def earliest_capture(rows: DataFrame) -> DataFrame:
-    """Per race, the rows of its earliest capture (a group of a few snapshots)."""
-    first = rows.withColumn("_first", F.min("captured_at").over(Window.partitionBy("race_id")))
-    return first.where(F.col("captured_at") == F.col("_first")).drop("_first")
-
-
 def _race_day(df: DataFrame) -> DataFrame:
     return df.withColumn("race_day", F.to_date("post_time"))
 
