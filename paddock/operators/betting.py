@@ -34,16 +34,19 @@ def top_n_picks(df: DataFrame, score_col: str = "score", n: int = 3,
 
     Tied scores share the average of their positions, so scores 0.9,
     0.8, 0.7, 0.7 rank 1, 2, 3.5, 3.5 and only two make a top three.
-    ``rank()`` counts the runners ahead; the tie count is a second window
-    over the same race and score, both clustered on the race.
+    ``rank()`` counts the runners ahead.  An average is never below the
+    tie's first position, so only rows with ``rank() <= n`` can qualify;
+    that filter plans as a group limit applied before the shuffle too,
+    and since it keeps or drops a whole tie, the tie count over the kept
+    rows is exact.
     """
     scored = df.where(F.col(score_col).isNotNull())
     by_score = Window.partitionBy(race_col).orderBy(F.desc(score_col))
     ties = Window.partitionBy(race_col, score_col)
-    ranked = scored.withColumn(
-        "pick_rank",
-        F.rank().over(by_score).cast("double") + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
-    return ranked.where(F.col("pick_rank") <= n)
+    first = scored.withColumn("_first", F.rank().over(by_score)).where(F.col("_first") <= n)
+    ranked = first.withColumn(
+        "pick_rank", F.col("_first").cast("double") + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+    return ranked.where(F.col("pick_rank") <= n).drop("_first")
 
 
 def top_k_per_race(df: DataFrame, score_col: str = "score", k: int = 5,
