@@ -61,11 +61,13 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """Per kind and key, the most recent capture, with its size and capture count.
 
     One aggregation with partial (map-side) combining: each task keeps
-    only the newest capture it has seen per key before the shuffle.
+    only the newest capture it has seen per key before the shuffle.  The
+    maximum is taken over (capture time, size), so two captures at the
+    same instant resolve to the larger page on every run.
     """
     sized = pages.select("kind", "page_key", "captured_at", F.octet_length("body").cast("long").alias("bytes"))
     newest = sized.groupBy("kind", "page_key").agg(
-        F.max_by(F.struct("captured_at", "bytes"), "captured_at").alias("_n"),
+        F.max(F.struct("captured_at", "bytes")).alias("_n"),
         F.count(F.lit(1)).cast("long").alias("captures"))
     return newest.select("kind", "page_key", F.regexp_replace("page_key", r"[^0-9]", "").alias("key_digits"),
                          F.col("_n.captured_at").alias("captured_at"), F.col("_n.bytes").alias("bytes"),
@@ -76,6 +78,24 @@ def latest_page_per_key(spark: SparkSession, base: str) -> DataFrame:
     return latest_pages(stored_pages(spark, base))
 
 
+# Reference SQL (DuckDB): the newest capture of each page by a ranking window.
+LATEST_PAGE_PER_KEY_SQL = """
+WITH sized AS (
+  SELECT kind, page_key, captured_at, CAST(octet_length(body) AS BIGINT) AS bytes FROM race_pages
+),
+ranked AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY kind, page_key) AS captures,
+    row_number() OVER (PARTITION BY kind, page_key
+                       ORDER BY captured_at DESC NULLS LAST, bytes DESC NULLS LAST) AS rn
+  FROM sized
+)
+SELECT kind, page_key, regexp_replace(page_key, '[^0-9]', '', 'g') AS key_digits,
+       captured_at, bytes, CAST(captures AS BIGINT) AS captures
+FROM ranked WHERE rn = 1
+"""
+
+
 def html_tables(spark: SparkSession, base: str) -> DataFrame:
     """Every table of every decodable page, row by row."""
     elements = walked(spark, base, stored_pages(spark, base), {"table", "tr", "td", "th"}, "all-tables")
