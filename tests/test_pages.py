@@ -176,3 +176,19 @@ def test_audit_flags_every_page_once(spark, small_dir):
     pages = J.stored_pages(spark, small_dir).select("kind", "page_key", "captured_at").distinct()
     assert audit.count() == pages.count()
     assert audit.where(F.col("status").isNull()).count() == 0
+
+
+def test_horse_links_are_numbered_and_cut_at_the_first_break(spark):
+    page = (_head("EUC-JP")
+            + '<p><a href="/horse/2022105001/">  アルファ &amp; 子 <br>2番手</a>'
+            + '<a href="/jockey/result/recent/01234/">騎手</a>'
+            + '<a href="/horse/search/">検索</a>'
+            + '<a href="https://example.test/horse/2019104321">ガンマ</a></p>'
+            + "</body></html>")
+    rows = [("race", "202506010101", page, "euc-jp"),
+            ("race", "202506010102", _head("EUC-JP") + "<p>リンクなし</p></body></html>", "euc-jp")]
+    elements = P.page_elements(P.decode_pages(_pages(spark, rows)), {"a"})
+    links = [(r.page_key, r.pos, r.horse_id, r.text)
+             for r in X.page_horse_links(elements).orderBy("page_key", "pos").collect()]
+    assert links == [("202506010101", 0, "2022105001", "アルファ & 子"),
+                     ("202506010101", 1, "2019104321", "ガンマ")]
