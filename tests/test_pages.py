@@ -192,3 +192,21 @@ def test_horse_links_are_numbered_and_cut_at_the_first_break(spark):
              for r in X.page_horse_links(elements).orderBy("page_key", "pos").collect()]
     assert links == [("202506010101", 0, "2022105001", "アルファ & 子"),
                      ("202506010101", 1, "2019104321", "ガンマ")]
+
+
+def test_calendar_days_take_linked_race_cells_once(spark):
+    cell = '<td class="RaceCellBox"><a href="../top/race_list.html?kaisai_date={d}"><span>{n}</span></a></td>'
+    page = (_head("UTF-8") + '<table class="Calendar_Table"><tr>'
+            + cell.format(d="20250405", n="5")
+            + '<td class="RaceCellBox"><span>6</span></td>'
+            + cell.format(d="20250412", n="12")
+            + '<td class="Other"><a href="../top/race_list.html?kaisai_date=20250413">13</a></td>'
+            + "</tr></table></body></html>")
+    # The same month fetched under two keys stands for a re-fetched page.
+    rows = [("calendar", "2025-04", page, "utf-8"), ("calendar", "2025-04-again", page, "utf-8")]
+    days = [(r.race_date, r.url)
+            for r in X.calendar_days(_elements(spark, rows, "calendar")).orderBy("race_date").collect()]
+    assert days == [
+        (dt.date(2025, 4, 5), "https://race.example.test/top/race_list.html?kaisai_date=20250405"),
+        (dt.date(2025, 4, 12), "https://race.example.test/top/race_list.html?kaisai_date=20250412"),
+    ]
