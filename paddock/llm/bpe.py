@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import map_columns, table
+from paddock.llm.rows import struct_array, table, text_function
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -32,6 +32,8 @@ CACHE_PIECES = 300_000
 #: Leaves of the segment trees that are worked on together; bounds memory only.
 TREE_LEAVES = 1 << 19
 
+ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -157,40 +159,38 @@ def read_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> dic
         return json.load(f)
 
 
-def encode_documents(docs: DataFrame, tokenizer: dict, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Token ids of every whole text, and the text that they decode to.
+def encode_documents(docs: DataFrame, tokenizer: dict, text: str = "text", name: str = "tokens") -> DataFrame:
+    """``docs`` with a column of the token ids of every whole text and of what they decode to.
 
-    Returns one row per row of ``docs`` with ``key``, ``ids`` and ``decoded``.
-    A null or empty text has no ids and decodes to the empty string.  Special
-    tokens are recognised where their strings occur and none are added.  The
-    vocabulary, whose size the tokenizer fixes, is broadcast.
+    The new column ``name`` replaces one of that name and holds ``ids`` and
+    ``decoded``.  A null or empty text has no ids and decodes to the empty
+    string.  Special tokens are recognised where their strings occur and none
+    are added.  The vocabulary, whose size the tokenizer fixes, is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = pa.schema([("key", pa.string()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
     def make():
         codec = BytePairCodec(shared.value)
 
-        def apply(columns: dict) -> dict:
-            ids = codec.encode_batch([t or "" for t in columns["text"]])
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        def apply(texts: list) -> pa.Array:
+            ids = codec.encode_batch([t or "" for t in texts])
+            ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32))
             values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
-            return {"key": columns["key"], "ids": pa.ListArray.from_arrays(pa.array(ends), values),
-                    "decoded": [codec.decode(x) for x in ids]}
+            return struct_array(ENCODED, {"ids": pa.ListArray.from_arrays(ends, values),
+                                          "decoded": [codec.decode(x) for x in ids]})
 
         return apply
 
-    kind = docs.schema[key].dataType
-    rows = map_columns(docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text")), make, schema)
-    return rows.select(F.col("key").cast(kind).alias(key), "ids", "decoded")
+    return docs.withColumn(name, text_function(make, ENCODED)(F.col(text)))
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
-    encoded = encode_documents(table(spark, base_dir, "documents"), read_tokenizer())
-    return encoded.select(
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    ids = F.col("tokens.ids")
+    return encode_documents(docs, read_tokenizer()).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )

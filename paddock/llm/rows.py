@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.session import work_dir
 
@@ -18,22 +19,46 @@ SPARK_TYPES = {
     pa.binary(): "binary",
     pa.float64(): "double",
     pa.bool_(): "boolean",
-    pa.list_(pa.int32()): "array<int>",
-    pa.list_(pa.int64()): "array<bigint>",
-    pa.list_(pa.string()): "array<string>",
 }
 
 
-def map_columns(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: pa.Schema,
-                rows: int = 256) -> DataFrame:
-    """Apply a Python function to ``rows`` rows at a time, in the tasks that read them.
+def spark_type(kind: pa.DataType) -> str:
+    if pa.types.is_list(kind):
+        return f"array<{spark_type(kind.value_type)}>"
+    if pa.types.is_struct(kind):
+        return f"struct<{', '.join(f'`{f.name}`: {spark_type(f.type)}' for f in kind)}>"
+    return SPARK_TYPES[kind]
+
+
+def text_function(make: Callable[[], Callable[[list], pa.Array]], returns: pa.DataType,
+                  rows: int = 256) -> Callable[[Column], Column]:
+    """A column function in Python, given ``rows`` values at a time as a list.
 
     ``make`` runs once in each task and returns the function, so models and
-    caches are set up once.  The function gets and returns a dictionary of
-    column name to list; it may return any number of rows.  Slicing keeps
-    memory bounded when some rows hold very long texts.
+    caches are set up once.  The function returns an Arrow array of type
+    ``returns`` with one value for each value it got.
     """
-    names = df.columns
+
+    @F.arrow_udf(spark_type(returns))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = make()
+        for batch in batches:
+            parts = [apply(batch.slice(i, rows).to_pylist()) for i in range(0, len(batch), rows)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], returns)
+
+    return lambda column: run(column)
+
+
+def struct_array(kind: pa.StructType, columns: dict) -> pa.Array:
+    """A struct array of type ``kind`` from lists or arrays by field name."""
+    arrays = [x if isinstance(x := columns[f.name], pa.Array) else pa.array(x, f.type) for f in kind]
+    return pa.StructArray.from_arrays(arrays, fields=list(kind))
+
+
+def map_columns(df: DataFrame, make: Callable[[], Callable[[dict], dict]], returns: pa.StructType,
+                rows: int = 256) -> DataFrame:
+    """As ``text_function`` for whole rows: a dictionary of lists in, any number of rows out."""
+    names, schema = df.columns, pa.schema(list(returns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
@@ -41,10 +66,9 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
                 found = apply({name: part.column(i).to_pylist() for i, name in enumerate(names)})
-                arrays = [x if isinstance(x := found[f.name], pa.Array) else pa.array(x, f.type) for f in schema]
-                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+                yield pa.RecordBatch.from_arrays(struct_array(returns, found).flatten(), schema=schema)
 
-    return df.mapInArrow(run, ", ".join(f"`{f.name}` {SPARK_TYPES[f.type]}" for f in schema))
+    return df.mapInArrow(run, ", ".join(f"`{f.name}` {spark_type(f.type)}" for f in returns))
 
 
 def new_folder(spark: SparkSession, what: str) -> str:
