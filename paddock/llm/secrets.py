@@ -8,11 +8,9 @@ to build the value from words, dates, repeats, keyboard walks and brute force.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +30,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 #: A credential word, at most three short words or signs between, and a value without spaces.
 CONTEXT = re.compile(
     r"""(?<![A-Za-z])(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|credentials?|bearer|auth)(?![A-Za-z])"""
-    r"""["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?([!-~]{6,200})""",
+    r"""["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?([!-~]{6,})""",
     re.IGNORECASE | re.ASCII)
 
 #: Values that take at least this many guesses, as a power of ten, count as secrets.
@@ -83,7 +81,6 @@ def _segments(value: str) -> Iterator[tuple[int, int, float]]:
             yield match.start(), match.end(), cost + math.log10((match.end() - match.start()) / unit)
 
 
-@lru_cache(maxsize=50_000)
 def guess_cost(value: str) -> float:
     """log10 of the guesses for the cheapest segmentation of ``value``.
 
@@ -102,6 +99,13 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def looks_generated(value: str) -> bool:
+    """True if a value holds a digit, or letters of both cases beside a sign; words and names don't."""
+    if not value.isalpha() and any(map(str.isdigit, value)):
+        return True
+    return any(map(str.islower, value)) and any(map(str.isupper, value[1:])) and not value.isalnum()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and then kind.
 
@@ -116,7 +120,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for match in CONTEXT.finditer(text):
         value = match[1].rstrip("\"'`.,;:!?)]}")
         start, end = match.start(1), match.start(1) + len(value)
-        if (len(value) >= ASSIGNED_LETTERS and not value.isalpha() and all(end <= s or e <= start for _, s, e in fixed)
+        if (len(value) >= ASSIGNED_LETTERS and looks_generated(value) and all(end <= s or e <= start for _, s, e in fixed)
                 and guess_cost(value) >= SECRET_LOG_GUESSES):
             found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
