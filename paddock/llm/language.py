@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import struct_array, table, text_function
+from paddock.llm.rows import sampled, struct_array, table, text_function
 
 UNDETERMINED = "und"
 
@@ -179,13 +179,9 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, runs
     Rows with a null id, text or language teach nothing.  Without any row the
     model has no language and answers UNDETERMINED.
     """
-    ids = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    chosen = F.broadcast(chosen.select("doc_id").distinct())
     letters = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{RUN_LETTERS}}})"))
-    counted = (labelled.where("lang IS NOT NULL").join(chosen, "doc_id", "left_semi")
-               .select("lang", F.explode(letters).alias("run")).groupBy("lang", "run").count())
+    counted = sampled(labelled, "doc_id", documents, "lang").select("lang", F.explode(letters).alias("run"))
+    counted = counted.groupBy("lang", "run").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "run")
     rows = counted.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= runs)
     found = sorted((r.lang, r.run, r["count"]) for r in rows.select("lang", "run", "count").collect())

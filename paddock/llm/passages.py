@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import map_columns, stored, struct_array, table, text_function
+from paddock.llm.rows import ROW_KEY, map_columns, stored, struct_array, table, text_function, with_row_key
 
 WINDOW_WORDS = 35
 RUN_WORDS = 12
@@ -264,11 +264,11 @@ def remove_repeated(docs: DataFrame, text: str = "text", name: str = "kept") ->
     ``n_removed`` and the kept words as ``text``, joined by single spaces.  A
     null text has no words.  Rows that repeat count as separate documents.
     """
-    rest = [c for c in docs.columns if c != text]
-    keyed = docs.withColumns({"__row_a": F.xxhash64(text, *rest), "__row_b": F.xxhash64(*rest, text, F.lit(1))})
-    texts = keyed.select(F.col("__row_a").alias("row_a"), F.col("__row_b").alias("row_b"), F.col(text).alias("text"))
+    keyed = with_row_key(docs)
+    row_a, row_b = map(F.col, ROW_KEY)
+    texts = keyed.select(row_a.alias("row_a"), row_b.alias("row_b"), F.col(text).alias("text"))
     spans = repeated_spans(texts).groupBy("row_a", "row_b").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
-    spans = spans.withColumnsRenamed({"row_a": "__row_a", "row_b": "__row_b"})
+    spans = spans.withColumnsRenamed(dict(zip(("row_a", "row_b"), ROW_KEY, strict=True)))
 
     def apply(rows: list) -> pa.Array:
         found = []
@@ -282,9 +282,9 @@ def remove_repeated(docs: DataFrame, text: str = "text", name: str = "kept") ->
             found.append((n, n - len(kept), b" ".join(kept).decode()))
         return struct_array(KEPT, dict(zip(KEPT.names, map(list, zip(*found, strict=True)), strict=True)))
 
-    joined = keyed.join(spans, ["__row_a", "__row_b"], "left")
+    joined = keyed.join(spans, ROW_KEY, "left")
     kept = text_function(lambda: apply, KEPT)(F.struct(F.col(text).alias("text"), F.col("__spans").alias("spans")))
-    return joined.withColumn(name, kept).drop("__row_a", "__row_b", "__spans")
+    return joined.withColumn(name, kept).drop(*ROW_KEY, "__spans")
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

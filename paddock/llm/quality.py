@@ -13,10 +13,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import struct_array, table, text_function
+from paddock.llm.rows import sampled, struct_array, table, text_function
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -135,14 +135,10 @@ def learn_lines(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LineF
     Rows with a null in any column teach nothing, and without both classes
     every line counts as content.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    chosen = F.broadcast(chosen.select("doc_id").distinct())
     kind = pa.list_(pa.list_(pa.float64()))
     lines = text_function(lambda: lambda texts: pa.array(
         [line_features(t)[0][:SAMPLE_LINES].tolist() for t in texts], kind), kind)
-    rows = labelled.where("text IS NOT NULL AND quality IN (0, 1)").join(chosen, "doc_id", "left_semi")
+    rows = sampled(labelled.where("text IS NOT NULL AND quality IN (0, 1)"), "doc_id", documents, "quality")
     rows = rows.select("doc_id", "quality", lines("text").alias("lines")).where(F.size("lines") > 0).collect()
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.lines))
     field = LineField()

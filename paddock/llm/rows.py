@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.session import work_dir
@@ -90,3 +90,26 @@ def stored(df: DataFrame, what: str) -> DataFrame:
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
+
+
+#: Two independent 64-bit hashes that together name a row by its values.
+ROW_KEY = ["__row_a", "__row_b"]
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with the columns of ROW_KEY; only rows that are equal in every column share a key."""
+    a, b = ROW_KEY
+    return df.withColumns({a: F.xxhash64(*df.columns), b: F.xxhash64(F.lit(1), *reversed(df.columns))})
+
+
+def sampled(df: DataFrame, key: str, many: int, by: str | None = None) -> DataFrame:
+    """The rows of the ``many`` lowest hashed keys, of each value of ``by`` if given.
+
+    Only keys are ranked, and few of them leave a task, so wide rows are read
+    but not moved.  Rows with a null in either column are left out.
+    """
+    keys = df.select(F.col(key).alias("key"), (F.col(by) if by else F.lit(0)).alias("by")).dropna()
+    order = Window.partitionBy("by").orderBy(F.xxhash64("key"), "key")
+    chosen = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= many).select("key").distinct()
+    rows = df.dropna(subset=[by]) if by else df
+    return rows.join(F.broadcast(chosen), rows[key] == chosen["key"], "left_semi")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
-from paddock.llm.rows import stored, table, text_function
+from paddock.llm.rows import ROW_KEY, stored, table, text_function, with_row_key
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -135,6 +135,23 @@ def near_links(prints: DataFrame) -> DataFrame:
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a bigint, b bigint")
 
 
+def _groups(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and for each fingerprint the first row of its component.
+
+    First is the row of the smallest key; null keys come last.
+    """
+    hashed = text_function(lambda: lambda texts: pa.array(map(fingerprint, texts), pa.int64()), pa.int64())
+    keyed = with_row_key(docs).select(F.col(key).alias("key"), hashed(F.col(text)).alias("fingerprint"), *ROW_KEY)
+    prints = stored(keyed, "fingerprints")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", *ROW_KEY)).alias("first")
+    distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    roots = components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = stored(rooted, "rooted-fingerprints")
+    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "components")
+    return prints, stored(rooted.select("fingerprint", "root").join(firsts, "root"), "named-fingerprints")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
@@ -143,18 +160,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     also empty and null ones.  Null keys name a component only if it has no
     other; its name is then null.
     """
-    hashed = text_function(lambda: lambda texts: pa.array(map(fingerprint, texts), pa.int64()), pa.int64())
-    prints = stored(docs.select(F.col(key).alias("key"), hashed(F.col(text)).alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-fingerprints")
-    roots = components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = stored(rooted, "rooted-fingerprints")
-    names = stored(rooted.groupBy("root").agg(F.min("key").alias("component_id")), "components")
-    named = stored(rooted.join(names, "root").select("fingerprint", "component_id"), "named-fingerprints")
+    prints, groups = _groups(docs, key, text)
+    named = groups.select("fingerprint", F.col("first.key").alias("component_id"))
     return prints.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate component: that of the smallest key."""
+    _, groups = _groups(docs, key, text)
+    first = groups.select(*(F.col(f"first.{c}").alias(c) for c in ROW_KEY)).distinct()
+    kept = with_row_key(docs).join(stored(first, "first-rows"), ROW_KEY, "left_semi")
+    return kept.dropDuplicates(ROW_KEY).drop(*ROW_KEY)
+
+
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate component of every document."""
-    found = near_duplicates(table(spark, base_dir, "documents"))
+    found = near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
