@@ -10,7 +10,8 @@ counts how often every word sequence occurs.  Streaming a passage through the
 automaton gives, at each word, the longest sequence that ends there, and so
 whether the window that ends there occurs again.  Shards go to the tasks that
 need them by a shuffle, for all of them together grow with the corpus.  Very
-common files would make unbounded shards; their windows are counted by digest.
+common files would make unbounded shards; their windows are counted by digest,
+once for all equal passages.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from paddock.llm.rows import ROW_KEY, map_columns, stored, struct_array, table,
 WINDOW_WORDS = 35
 RUN_WORDS = 12
 
-#: Windows filed under a run that occurs more often than this are counted one by one.
+#: Windows filed under a run that occurs more often than this are counted by digest.
 SHARD_PASSAGES = 500
 
 #: Words that a task keeps before it starts afresh; bounds memory only.
@@ -38,7 +39,7 @@ CACHE_WORDS = 500_000
 BASE = 0x9E3779B97F4A7C15
 MARK = pa.struct([("run", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 PASSAGE = pa.struct([("run", pa.int64()), ("row_a", pa.int64()), ("row_b", pa.int64()), ("start", pa.int32()),
-                     ("windows", pa.int32()), ("words", pa.binary()), ("digest", pa.binary())])
+                     ("words", pa.binary()), ("digest", pa.binary()), ("windows", pa.list_(pa.binary()))])
 SPAN = pa.struct([("row_a", pa.int64()), ("row_b", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 KEPT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
@@ -190,20 +191,21 @@ def _file_windows(texts: DataFrame) -> DataFrame:
 
 
 def _cut_passages(texts: DataFrame) -> DataFrame:
-    """The words of each file in ``marks``, or for common ones a digest of each window."""
+    """The passage of each file in ``marks``: its words, or for common ones its digest and its windows'."""
+    digest = xxhash.xxh3_128_digest
+
     def apply(columns: dict) -> dict:
         found = []
         for row_a, row_b, text, marks in zip(*columns.values(), strict=True):
             words = text.encode().split()
             for mark in marks:
-                run, start, windows = mark["run"], mark["start"], mark["windows"]
+                start, end = mark["start"], mark["start"] + mark["windows"]
+                passage = b" ".join(words[start:end + WINDOW_WORDS - 1])
                 if mark["common"]:
-                    found += [(run, row_a, row_b, i, 1, None,
-                               xxhash.xxh3_128_digest(b" ".join(words[i:i + WINDOW_WORDS])))
-                              for i in range(start, start + windows)]
+                    windows = [digest(b" ".join(words[i:i + WINDOW_WORDS])) for i in range(start, end)]
+                    found.append((mark["run"], row_a, row_b, start, None, digest(passage), windows))
                 else:
-                    passage = b" ".join(words[start:start + windows + WINDOW_WORDS - 1])
-                    found.append((run, row_a, row_b, start, windows, passage, None))
+                    found.append((mark["run"], row_a, row_b, start, passage, None, None))
         return dict(zip(PASSAGE.names, zip(*found, strict=True), strict=True)) if found else {n: [] for n in PASSAGE.names}
 
     return map_columns(texts.select("row_a", "row_b", "text", "marks"), lambda: apply, PASSAGE)
@@ -236,6 +238,20 @@ def _search_shards(passages: DataFrame) -> DataFrame:
         search, "row_a bigint, row_b bigint, start int, end int")
 
 
+def _count_common(passages: DataFrame) -> DataFrame:
+    """Repeated spans of passages that are given by digests."""
+    distinct = passages.groupBy("digest").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
+    distinct = stored(distinct, "common-passages")
+    windows = distinct.select("digest", "copies", F.posexplode("windows").alias("first", "window"))
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
+    single = windows.where("copies = 1").join(stored(repeated, "repeated-windows"), "window")
+    whole = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), F.size("windows").alias("many"))
+    ranges = stored(whole.unionByName(single.select("digest", "first", F.lit(1).alias("many"))), "common-ranges")
+    start = F.col("start") + F.col("first")
+    return passages.select("digest", "row_a", "row_b", "start").join(ranges, "digest").select(
+        "row_a", "row_b", start.alias("start"), (start + F.col("many") + WINDOW_WORDS - 1).alias("end"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row_a, row_b, start, end): word ranges that repeated windows cover, by the key of a row of ``texts``.
 
@@ -248,10 +264,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     marks = marks.join(counts, "run").groupBy("row_a", "row_b").agg(
         F.collect_set(F.struct("run", "start", "windows", "common")).alias("marks"))
     passages = stored(_cut_passages(texts.join(marks, ["row_a", "row_b"])), "passages")
-    windows = passages.where("digest IS NOT NULL").select("digest", "row_a", "row_b", "start")
-    repeated = stored(windows.groupBy("digest").count().where("count > 1").select("digest"), "repeated-windows")
-    counted = windows.join(repeated, "digest").select(
-        "row_a", "row_b", "start", (F.col("start") + WINDOW_WORDS).alias("end"))
+    counted = _count_common(passages.where("digest IS NOT NULL"))
     return _search_shards(passages.where("digest IS NULL")).unionByName(counted)
 
 
