@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.functions import racing as R
 from paddock.operators import clean
 from paddock.session import dataset_dir
-from paddock.sources.store import snapshot_table
+from paddock.sources.store import working_table, snapshot_table
 from paddock.sources.tables import read_table, year_range_scan
 
 # The modelling window the breeding statistics look back from.
@@ -108,7 +108,7 @@ def _global_row_number(df: DataFrame, order_col: str, name: str) -> DataFrame:
     partition) gives every partition's offset.
     """
     ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
+    tagged = working_table(ranged.withColumn("_part", F.spark_partition_id()), "ranged")
     local = tagged.withColumn(
         "_local", F.row_number().over(
             Window.partitionBy("_part").orderBy(order_col)) - 1)

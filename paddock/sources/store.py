@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import work_dir
+
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
@@ -35,6 +37,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def working_table(df: DataFrame, what: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back.
+
+    Several plans can then read the same rows in the same partitions, and
+    results of one call stay readable after the next one.
+    """
+    path = f"{work_dir(df.sparkSession)}/paddock/work/{what}-{uuid.uuid4().hex}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove_stage(spark: SparkSession, stage: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def snapshot_table(spark: SparkSession, build: Callable[[], DataFrame], path: str,
                    refresh: bool = False, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``build()`` at ``path`` once; later calls read the stored copy.
@@ -56,7 +74,8 @@ def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
     to a fresh staging folder beside the table, and the live table is
     then rewritten from the staged files.  With ``partition_by`` and
     ``dynamic`` only the partitions present in the staged rows are
-    rewritten (dynamic partition overwrite); otherwise the whole table is.
+    rewritten (dynamic partition overwrite); otherwise the whole table is.  The
+    staging copy is removed once the table is complete.
     """
     stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     write_table(new_contents, stage, partition_by)
@@ -68,6 +87,7 @@ def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
         write_table(staged, path, partition_by)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _remove_stage(spark, stage)
     return spark.read.parquet(path)
 
 
