@@ -1,23 +1,12 @@
 """Point-in-time form features.
 
 For a runner on race day ``D`` the features may use only the horse's
-starts strictly before ``D``.  Pairing every runner with every earlier
-start of its horse grows with the square of a horse's starts; instead
-runner rows and history rows are stacked into one table, partitioned by
-horse and ordered by date, so that every feature is a ``lag`` or a
-running aggregate over one window:
-
-* order by date, then runner rows before history rows of the same day
-  (so same-day starts never count), then ``source_pos`` descending (so
-  the top row of a page is the newest among same-day starts);
-* the i-th previous central rank is ``lag(.., i) IGNORE NULLS`` over a
-  value that is null on every row that is not a central start;
-* the career mean is a running ``avg`` up to the current row.
-
-This plans as one exchange on ``horse_id`` and one sort; Spark's window
-operator streams through each horse in order and spills if it must.
-Horses with an abnormal number of rows (a placeholder ID, say) take a
-per-day path instead, so one key never lands in a single task.
+starts strictly before ``D``, so they are the same for every runner of that
+horse and day.  The history is therefore summarised per horse and day, a
+window over each horse's days carries the summaries forward, and runners
+join the state of their day.  Starts and runners are spread by horse and day;
+only day rows, bounded by the calendar, meet in a window, however many rows a
+horse ID holds (a placeholder ID, say).
 
 ``prior_starts`` keeps the explicit pair form for callers that want the
 pairs themselves.
@@ -28,77 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import checkpointed
 from paddock.operators.clean import CLEAN_HISTORY_CTE, CLEAN_INFO_CTE, CLEAN_RESULTS_CTE, RUNNERS_CTE
 
 N_LAST = 5
 
-# Order of the stacked runner and history rows of one horse.
-_ORDER = "PARTITION BY horse_id ORDER BY _d ASC, _kind ASC, source_pos DESC"
-
-
-def _stack(runner_rows: DataFrame, clean_hist: DataFrame, carry: list[str]) -> DataFrame:
-    carried = F.struct(*[F.col(c) for c in carry]).alias("_runner")
-    runner_part = runner_rows.select(
-        "horse_id",
-        F.col("race_date").alias("_d"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("int").alias("source_pos"),
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("boolean").alias("central"),
-        carried,
-    )
-    runner_type = runner_part.schema["_runner"].dataType
-    hist_part = clean_hist.select(
-        "horse_id",
-        F.col("race_date").alias("_d"),
-        F.lit(1).alias("_kind"),
-        F.col("source_pos").cast("int").alias("source_pos"),
-        "rank",
-        "central",
-        F.lit(None).cast(runner_type).alias("_runner"),
-    )
-    return runner_part.unionByName(hist_part)
-
-
-def _lag_ignore_nulls(value_sql: str, offset: int):
-    return F.expr(f"lag({value_sql}, {offset}) IGNORE NULLS OVER ({_ORDER})")
-
-
-def _running(agg_sql: str):
-    return F.expr(f"{agg_sql} OVER ({_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
-
-
-def _by_horse(stacked: DataFrame, n: int) -> DataFrame:
-    """Features of the runner rows from one window over each horse's stacked rows."""
-    central_rank = "CASE WHEN _kind = 1 AND central THEN named_struct('r', rank) END"
-    history_date = "CASE WHEN _kind = 1 THEN _d END"
-    cols = [F.col("_kind"), F.col("_d"), F.col("horse_id"), F.col("_runner")]
-    for i in range(1, n + 1):
-        cols.append(_lag_ignore_nulls(central_rank, i).getField("r").alias(f"prev_rank_{i}"))
-    cols.append(_running("avg(CASE WHEN _kind = 1 AND central THEN rank END)").alias("career_mean_rank"))
-    cols.append(_running("count(CASE WHEN _kind = 1 AND central THEN 1 END)").alias("central_starts"))
-    for i in range(1, n + 1):
-        cols.append(_lag_ignore_nulls(history_date, i).alias(f"_h{i}"))
-    return stacked.select(*cols).where(F.col("_kind") == 0)
-
-
 _DAY_ORDER = "PARTITION BY horse_id ORDER BY _d"
 
 
-def _by_day(stacked: DataFrame, n: int) -> DataFrame:
-    """The same features for horses with very many rows, without a window over their rows.
+def _day_states(hist: DataFrame, runner_days: DataFrame, n: int) -> DataFrame:
+    """For every horse and day of ``runner_days`` (and of the history), what its earlier days add up to.
 
-    Runner rows never see starts of their own race day, so a runner's
-    features depend only on the horse's earlier days.  The history is
-    summarised per horse and day (central rank sum and counts, the day's
-    first ``n`` central ranks newest first, the day repeated once per
-    start), one small window over the day rows carries those summaries
-    forward, and the runner rows join their day's carried state.  The
-    runner and history rows are spread by (horse, day); only the day
-    rows, bounded by the calendar, meet in a per-horse window.
+    A day is summarised by its central rank sum and counts, its first ``n``
+    central ranks newest first, and its date repeated once per start.
     """
-    hist = stacked.where(F.col("_kind") == 1)
     is_central = F.coalesce(F.col("central"), F.lit(False))
     per_day = hist.groupBy("horse_id", "_d").agg(
         F.sum(F.when(is_central, F.col("rank"))).alias("_rank_sum"),
@@ -119,7 +50,6 @@ def _by_day(stacked: DataFrame, n: int) -> DataFrame:
         F.transform("_ranked", lambda x: x["rank"]).alias("_ranks"),
         F.array_repeat("_d", F.least(F.col("_starts"), F.lit(n)).cast("int")).alias("_dates"),
     )
-    runner_days = stacked.where(F.col("_kind") == 0).select("horse_id", "_d").distinct()
     days = per_day.unionByName(runner_days, allowMissingColumns=True).groupBy("horse_id", "_d").agg(
         F.max("_rank_sum").alias("_rank_sum"), F.max("_rank_n").alias("_rank_n"),
         F.max("_central_n").alias("_central_n"),
@@ -132,7 +62,7 @@ def _by_day(stacked: DataFrame, n: int) -> DataFrame:
                       for k in range(1, n + 1))
     dates = ", ".join(f"coalesce(lag(_dates, {k}) IGNORE NULLS OVER ({_DAY_ORDER}), {empty.format('date')})"
                       for k in range(1, n + 1))
-    carried = days.select(
+    return days.select(
         "horse_id", "_d",
         F.expr(f"slice(concat({ranks}), 1, {n})").alias("_prev_ranks"),
         F.expr(f"slice(concat({dates}), 1, {n})").alias("_prev_dates"),
@@ -140,34 +70,10 @@ def _by_day(stacked: DataFrame, n: int) -> DataFrame:
         F.expr(f"sum(_rank_n) OVER ({before})").alias("_n_before"),
         F.expr(f"coalesce(sum(_central_n) OVER ({before}), 0)").alias("central_starts"),
     )
-    runners = stacked.where(F.col("_kind") == 0).select("_kind", "_d", "horse_id", "_runner")
-    return runners.join(carried, ["horse_id", "_d"]).select(
-        "_kind", "_d", "horse_id", "_runner",
-        *[F.get("_prev_ranks", i - 1).alias(f"prev_rank_{i}") for i in range(1, n + 1)],
-        F.when(F.col("_n_before") > 0, F.col("_sum_before") / F.col("_n_before")).alias("career_mean_rank"),
-        "central_starts",
-        *[F.get("_prev_dates", i - 1).alias(f"_h{i}") for i in range(1, n + 1)],
-    )
-
-
-# A horse's stacked rows beyond which its features are computed per day.
-# A real horse has at most a few hundred starts; only a placeholder or
-# corrupted ID reaches this.
-HOT_HORSE_ROWS = 10_000
-
-# At most this many of the heaviest horses take the per-day path, so the
-# set of their IDs is small enough to broadcast.  Any further horse over
-# the row threshold holds fewer rows than all of these and stays in the
-# window, which computes it exactly.
-HOT_HORSE_LIMIT = 100_000
-
-
-def _hot_horses(ids: DataFrame, hot_rows: int) -> DataFrame:
-    return ids.groupBy("horse_id").count().where(F.col("count") >= hot_rows)
 
 
 def form_features(runner_rows: DataFrame, clean_hist: DataFrame, n: int = N_LAST,
-                  carry: list[str] | None = None, hot_rows: int = HOT_HORSE_ROWS) -> DataFrame:
+                  carry: list[str] | None = None) -> DataFrame:
     """Last ``n`` central ranks, career mean central rank and last ``n`` rest gaps.
 
     ``runner_rows`` needs ``race_id``, ``horse_id`` and ``race_date``;
@@ -175,27 +81,19 @@ def form_features(runner_rows: DataFrame, clean_hist: DataFrame, n: int = N_LAST
     the output of ``clean_history``.  Every runner keeps its row: a
     debutant gets nulls.  Ranks count central starts only; gaps count
     starts at every venue.
-
-    Horses with at least ``hot_rows`` rows are found first by a count of
-    horse IDs (partially aggregated, so one row per horse and task before
-    its shuffle).  When there are none, the plan is the single window.
-    Otherwise the stacked rows are checkpointed once and split by a
-    broadcast of the hot IDs (at most ``HOT_HORSE_LIMIT`` of the heaviest),
-    so the split itself moves no rows.  Hot horses are computed per day,
-    so that no single task receives one horse's whole history, and all
-    other horses go through the window.
     """
     carry = ["race_id", "race_date"] + [c for c in (carry or []) if c not in ("race_id", "race_date", "horse_id")]
-    stacked = _stack(runner_rows, clean_hist, carry)
-    if _hot_horses(runner_rows.select("horse_id").unionByName(clean_hist.select("horse_id")), hot_rows).isEmpty():
-        windowed = _by_horse(stacked, n)
-    else:
-        stacked = checkpointed(stacked)
-        hot = F.broadcast(_hot_horses(stacked.select("horse_id"), hot_rows)
-                          .orderBy(F.desc("count"), "horse_id").limit(HOT_HORSE_LIMIT).select("horse_id"))
-        windowed = _by_horse(stacked.join(hot, "horse_id", "left_anti"), n).unionByName(
-            _by_day(stacked.join(hot, "horse_id", "left_semi"), n))
-
+    runners = runner_rows.select("horse_id", F.col("race_date").alias("_d"), F.struct(*carry).alias("_runner"))
+    hist = clean_hist.select("horse_id", F.col("race_date").alias("_d"), F.col("source_pos").cast("int"),
+                             "rank", "central")
+    states = _day_states(hist, runners.select("horse_id", "_d").distinct(), n)
+    windowed = runners.join(states, ["horse_id", "_d"]).select(
+        "_d", "horse_id", "_runner",
+        *[F.get("_prev_ranks", F.lit(i - 1)).alias(f"prev_rank_{i}") for i in range(1, n + 1)],
+        F.when(F.col("_n_before") > 0, F.col("_sum_before") / F.col("_n_before")).alias("career_mean_rank"),
+        "central_starts",
+        *[F.get("_prev_dates", F.lit(i - 1)).alias(f"_h{i}") for i in range(1, n + 1)],
+    )
     gaps = [F.datediff(F.col("_d"), F.col("_h1")).alias("prev_gap_1")]
     for i in range(2, n + 1):
         gaps.append(F.datediff(F.col(f"_h{i - 1}"), F.col(f"_h{i}")).alias(f"prev_gap_{i}"))
