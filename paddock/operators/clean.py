@@ -2,9 +2,9 @@
 
 Extraction leaves every cell as text.  These operators type the cells,
 drop the rows a model cannot use and remove repeated extractions.  Each
-deduplication is keyed on the table's natural key (repeated rows are
-whole copies of one another), which shuffles only the key columns'
-hash rather than every column.
+result and history row is first filtered and typed, then de-duplicated as a
+whole (repeated rows are copies of one another), so only the typed columns
+are shuffled and no sort is needed.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ def clean_race_results(results: DataFrame) -> DataFrame:
     rank) and unweighed runners (no digit in the body weight) are
     dropped; names, jockey, trainer, time and margin are not kept.
     """
-    rows = results.dropDuplicates(["race_id", "horse_id"])
-    return rows.where(R.has_digit(R.rank_text("finish_rank")) & R.has_digit("body_weight")).select(
+    return results.where(R.has_digit(R.rank_text("finish_rank")) & R.has_digit("body_weight")).select(
         "race_id", "horse_id", "jockey_id",
         R.rank_number("finish_rank").alias("finish_rank"),
         F.col("bracket_no").try_cast("int").alias("bracket_no"),
@@ -35,7 +34,7 @@ def clean_race_results(results: DataFrame) -> DataFrame:
         F.col("popularity").try_cast("int").alias("popularity"),
         R.body_weight_of("body_weight").alias("weight"),
         R.weight_change_of("body_weight").alias("weight_change"),
-    )
+    ).distinct()
 
 
 def clean_race_info(info: DataFrame) -> DataFrame:
@@ -55,19 +54,17 @@ def clean_race_info(info: DataFrame) -> DataFrame:
 def clean_history(history: DataFrame) -> DataFrame:
     """Finished past starts: numeric rank, date, central flag, prize.
 
-    A horse page loaded twice repeats all its rows; rows with the same
-    ``(horse_id, source_pos)`` count once.  Non-finishes and rows whose
+    A horse page loaded twice repeats all its rows; they count once.  Non-finishes and rows whose
     date does not parse are dropped.
     """
-    rows = history.dropDuplicates(["horse_id", "source_pos"])
-    return rows.where(R.has_digit(R.rank_text("finish_rank"))).select(
+    return history.where(R.has_digit(R.rank_text("finish_rank"))).select(
         "horse_id", "source_pos",
         R.slash_date("race_date").alias("race_date"),
         "meeting",
         R.rank_number("finish_rank").alias("rank"),
         R.is_central("meeting").alias("central"),
         R.number_without_commas("prize").alias("prize"),
-    ).where(F.col("race_date").isNotNull())
+    ).where(F.col("race_date").isNotNull()).distinct()
 
 
 def central_starts(clean_hist: DataFrame) -> DataFrame:
@@ -105,7 +102,7 @@ def results_with_info(clean_results: DataFrame, clean_info: DataFrame) -> DataFr
 
 
 def _trim_space(c):
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
 
 
 def card_conditions(cards: DataFrame) -> DataFrame:

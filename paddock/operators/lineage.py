@@ -22,9 +22,9 @@ ROLE_POSITIONS = {"sire": 0, "damsire": 32}
 
 def valid_pedigree(pedigree: DataFrame) -> DataFrame:
     """One row per horse with a complete tree: ``horse_id, sire, damsire``."""
-    rows = pedigree.dropDuplicates(["horse_id"]).where(F.size("ancestors") == TREE_SIZE)
-    return rows.select("horse_id", *[F.col("ancestors")[pos].alias(role)
-                                     for role, pos in ROLE_POSITIONS.items()])
+    rows = pedigree.select("horse_id", F.size("ancestors").alias("_size"),
+                           *[F.get("ancestors", F.lit(pos)).alias(role) for role, pos in ROLE_POSITIONS.items()])
+    return rows.dropDuplicates(["horse_id"]).where(F.col("_size") == TREE_SIZE).drop("_size")
 
 
 def with_pedigree(results: DataFrame, pedigree: DataFrame) -> DataFrame:
