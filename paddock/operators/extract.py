@@ -11,6 +11,9 @@ not every element.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,15 @@ PEDIGREE_SUMMARY = "5代血統表"
 HISTORY_FIRST_HEADER = "日付"
 PEDIGREE_SIZE = 62
 
+# Header texts of the columns, without white space and in NFKC form, in page order.
+RESULT_FIELDS = "着順 枠番 馬番 馬名 性齢 斤量 騎手 タイム 着差 単勝 人気 馬体重 調教師".split()
+HISTORY_FIELDS = """日付 開催 天気 R レース名 映像 頭数 枠番 馬番 オッズ 人気 着順 騎手 斤量 距離 馬場 馬場指数 タイム 着差
+タイム指数 通過 ペース 上り 馬体重 厩舎コメント 備考 勝ち馬(2着馬) 賞金""".split()
+CARD_FIELDS = "枠番 馬番 馬名 性齢 斤量 騎手 馬体重(増減) 単勝 人気".split()
+
+# Headers that stand for a field of another name.
+SAME_FIELDS = {"枠": "枠番", "オッズ更新": "単勝", "予想オッズ": "単勝"}
+
 # Words of a race page's intro block.
 GOINGS = ["良", "稍重", "重", "不良"]
 WEATHERS = ["晴", "曇", "小雨", "雨", "小雪", "雪"]
@@ -77,6 +89,54 @@ def tables(elements: DataFrame) -> DataFrame:
         *PAGE, "table_idx", F.col("summary"), F.col("cls"))
 
 
+def header_fields(rows: DataFrame) -> DataFrame:
+    """(table, field, cell): where each field of a table's last header row stands; the first of a name counts."""
+    @F.arrow_udf("string")
+    def field(texts: pa.Array) -> pa.Array:
+        plain = ["".join(unicodedata.normalize("NFKC", t).split()) for t in texts.to_pylist()]
+        return pa.array([SAME_FIELDS.get(t, t) for t in plain], pa.string())
+
+    headers = rows.where("is_header").groupBy(*PAGE, "table_idx").agg(F.max_by("cells", "row_idx").alias("_header"))
+    cells = headers.select(*PAGE, "table_idx", F.posexplode("_header").alias("cell", "_text"))
+    named = cells.where(F.col("_text").isNotNull()).withColumn("field", field("_text"))
+    return named.groupBy(*PAGE, "table_idx", "field").agg(F.min("cell").alias("cell"))
+
+
+def with_named_cells(rows: DataFrame, all_rows: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
+    """Adds ``columns`` from the cells under the headers ``fields``, so a moved or extra column shifts nothing.
+
+    A field that no header names is taken from its usual position, unless
+    another field's header stands there.
+    """
+    known = header_fields(all_rows).where(F.col("field").isin(*fields))
+    places = known.groupBy(*PAGE, "table_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "cell"))).alias("_at"))
+    joined = rows.join(places, PAGE + ["table_idx"], "left")
+    free = lambda i: ~F.coalesce(F.array_contains(F.map_values("_at"), i), F.lit(False))
+    return joined.withColumns({
+        column: F.get("cells", F.coalesce(F.try_element_at("_at", F.lit(field)), F.when(free(i), F.lit(i))))
+        for i, (column, field) in enumerate(zip(columns, fields, strict=True))})
+
+
+def page_cells(elements: DataFrame) -> DataFrame:
+    """Every cell of the result, history and card tables, named by its header.
+
+    The table is the result table of race pages, the first with a date and a
+    finish column on horse pages and the first of card pages.
+    """
+    rows = table_rows(elements)
+    fields = header_fields(rows)
+    both = fields.groupBy(*PAGE, "table_idx").agg(F.collect_set("field").alias("_fields"))
+    past = F.array_contains("_fields", HISTORY_FIRST_HEADER) & F.array_contains("_fields", RESULT_FIELDS[0])
+    found = tables(elements).join(both, PAGE + ["table_idx"], "left")
+    chosen = found.where(F.when(F.col("kind") == "race", F.col("summary") == RESULT_SUMMARY)
+                         .when(F.col("kind") == "horse", past).otherwise(F.col("kind") == "card"))
+    chosen = chosen.groupBy(*PAGE).agg(F.min("table_idx").alias("table_idx"))
+    data = with_data_pos(rows.where(F.exists("cell_tags", lambda t: t == "td")).join(chosen, PAGE + ["table_idx"]))
+    return data.join(fields, PAGE + ["table_idx"]).select(
+        *PAGE, F.col("data_pos").alias("row_pos"), "field", F.get("cells", F.col("cell")).alias("value"))
+
+
 def html_tables(elements: DataFrame) -> DataFrame:
     """Every table of every page, one row per table row, in document order.
 
@@ -113,7 +173,8 @@ def extract_results(elements: DataFrame) -> DataFrame:
     """Result rows of race pages, with IDs from each row's own links."""
     race = _of_kind(elements, "race")
     result_tables = tables(race).where(F.col("summary") == RESULT_SUMMARY).select(*PAGE, "table_idx")
-    rows = table_rows(race).where(~F.col("is_header")).join(result_tables, PAGE + ["table_idx"])
+    all_rows = table_rows(race).join(result_tables, PAGE + ["table_idx"])
+    rows = with_named_cells(all_rows.where(~F.col("is_header")), all_rows, RESULT_COLUMNS, RESULT_FIELDS)
     links = _row_links(race).groupBy(*PAGE, "table_idx", "row_idx").agg(
         F.min_by(F.when(F.col("href").startswith("/horse"), F.col("href")),
                  F.when(F.col("href").startswith("/horse"), F.col("pos"))).alias("_h"),
@@ -124,7 +185,7 @@ def extract_results(elements: DataFrame) -> DataFrame:
         F.col("page_key").alias("race_id"),
         R.first_digit_run("_h").alias("horse_id"),
         R.first_digit_run("_j").alias("jockey_id"),
-        *[F.get("cells", i).alias(name) for i, name in enumerate(RESULT_COLUMNS)],
+        *RESULT_COLUMNS,
         "captured_at",
     )
 
@@ -183,30 +244,30 @@ def extract_race_info(elements: DataFrame) -> DataFrame:
 # Horse pages.
 
 def history_tables(elements: DataFrame) -> DataFrame:
-    """Per horse page with at least three tables, the ordinal of its history table.
+    """Per horse page that has one, the ordinal of its history table.
 
-    Table 2 if its first header cell reads 日付, else table 3.
+    Table 2 if its first header cell reads 日付, else table 3 where there is one.
     """
     horse = _of_kind(elements, "horse")
     counts = tables(horse).groupBy(*PAGE).agg(F.count(F.lit(1)).alias("n_tables"))
     first_header = horse.where((F.col("tag") == "th") & (F.col("table_idx") == 2)).groupBy(*PAGE).agg(
         F.min_by("text", F.struct("row_idx", "cell_idx")).alias("_first"))
-    return counts.where(F.col("n_tables") >= 3).join(first_header, PAGE, "left").select(
-        *PAGE, "n_tables",
-        F.when(F.coalesce(clean_text("_first") == HISTORY_FIRST_HEADER, F.lit(False)), F.lit(2))
-        .otherwise(F.lit(3)).alias("table_idx"))
+    second = F.coalesce(clean_text("_first") == HISTORY_FIRST_HEADER, F.lit(False))
+    chosen = counts.join(first_header, PAGE, "left").select(
+        *PAGE, "n_tables", F.when(second, F.lit(2)).otherwise(F.lit(3)).alias("table_idx"))
+    return chosen.where(F.col("table_idx") < F.col("n_tables"))
 
 
 def extract_history(elements: DataFrame) -> DataFrame:
     """Past-start rows of horse pages, with the horse ID and row position."""
     horse = _of_kind(elements, "horse")
-    rows = table_rows(horse).where(~F.col("is_header") & F.exists("cell_tags", lambda t: t == "td"))
-    picked = rows.join(history_tables(horse).select(*PAGE, "table_idx"), PAGE + ["table_idx"])
-    numbered = with_data_pos(picked)
+    all_rows = table_rows(horse).join(history_tables(horse).select(*PAGE, "table_idx"), PAGE + ["table_idx"])
+    rows = all_rows.where(~F.col("is_header") & F.exists("cell_tags", lambda t: t == "td"))
+    numbered = with_named_cells(with_data_pos(rows), all_rows, HISTORY_COLUMNS, HISTORY_FIELDS)
     return numbered.select(
         F.col("page_key").alias("horse_id"), "captured_at",
         F.col("data_pos").alias("source_pos"),
-        *[F.get("cells", i).alias(name) for i, name in enumerate(HISTORY_COLUMNS)],
+        *HISTORY_COLUMNS,
     )
 
 
@@ -246,7 +307,9 @@ def extract_card(elements: DataFrame) -> DataFrame:
     card = _of_kind(elements, "card")
     runner_rows = card.where((F.col("tag") == "tr") & has_class("HorseList")).select(
         *PAGE, "table_idx", "row_idx", F.col("pos").alias("_tr"))
-    rows = table_rows(card).join(runner_rows, PAGE + ["table_idx", "row_idx"])
+    all_rows = table_rows(card)
+    rows = with_named_cells(all_rows.join(runner_rows, PAGE + ["table_idx", "row_idx"]), all_rows,
+                            CARD_COLUMNS, CARD_FIELDS)
     links = _row_links(card).withColumn("_in_tr", nearest("tr", "HorseList"))
     horse_link = links.where(inside("span", "HorseName")).groupBy(*PAGE, "_in_tr").agg(
         F.min_by("href", "pos").alias("_h"))
@@ -263,7 +326,7 @@ def extract_card(elements: DataFrame) -> DataFrame:
         F.col("page_key").alias("race_id"),
         F.substring_index("_h", "/", -1).alias("horse_id"),
         F.coalesce(F.try_element_at(jockey_parts, F.lit(-2)), F.lit("00000")).alias("jockey_id"),
-        *[F.get("cells", i).alias(name) for i, name in enumerate(CARD_COLUMNS)],
+        *CARD_COLUMNS,
         clean_text("_name").alias("race_name"),
         clean_text("_data").alias("race_data"),
         "captured_at",

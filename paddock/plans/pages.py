@@ -6,10 +6,9 @@ stages), and walks only the element tags its rules need.
 
 The extraction rules join several subsets of a page's elements (rows,
 cells, links, table summaries).  To run the Python walk once per job
-rather than once per subset, a job writes its element rows to a table
-under the checkpoint folder and every rule reads that table.  The
-written table also cuts the lineage: a lost executor re-reads element
-rows instead of walking pages again.
+rather than once per subset, a job writes its element rows to a table of
+its own and every rule reads that table.  The written table also cuts the
+lineage: a lost executor re-reads element rows instead of walking pages again.
 """
 
 from __future__ import annotations
@@ -20,36 +19,44 @@ from pyspark.sql import functions as F
 from paddock.operators import extract as X
 from paddock.session import dataset_dir
 from paddock.sources import pages as P
-from paddock.sources.store import committed, keyed_upsert, write_table
+from paddock.sources.store import committed, keyed_upsert, working_table, write_table
 from paddock.sources.tables import HISTORY_COLUMNS, RESULT_COLUMNS, read_table
 
 
-def stored_pages(spark: SparkSession, base: str, kinds: list[str] | None = None) -> DataFrame:
-    """Stored pages of the given kinds, spread over at least as many tasks as there are cores.
+# Session setting for the number of tasks that stored pages are dealt out to.
+# Unset, pages are read as the files are split; a few large files of small
+# pages are worth dealing out before the walk.
+PAGE_TASKS = "spark.paddock.pageTasks"
 
-    A large page table already scans as many splits; a small one may be a
-    single split, and the Python decode and walk would then run in one
-    task.  Only then are the pages hashed on their key across the cores.
-    """
+
+def stored_pages(spark: SparkSession, base: str, kinds: list[str] | None = None) -> DataFrame:
+    """Stored pages of the given kinds, dealt out to PAGE_TASKS tasks if that is set."""
     pages = read_table(spark, base, "race_pages")
     if kinds:
         pages = pages.where(F.col("kind").isin(*kinds))
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores, "kind", "page_key", "captured_at")
-    return pages
+    tasks = spark.conf.get(PAGE_TASKS, None)
+    return pages.repartition(int(tasks), "kind", "page_key", "captured_at") if tasks else pages
 
 
-def walked(spark: SparkSession, base: str, pages: DataFrame, tags, name: str) -> DataFrame:
-    """Element rows of ``pages``, walked once and stored as the table ``elements/<name>``."""
-    path = dataset_dir(spark, base, "elements", name)
-    write_table(P.page_elements(P.decode_pages(pages), tags), path)
-    return spark.read.parquet(path)
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The latest capture of every page; of two at one instant, the larger body.
+
+    Each task keeps one body per page before the shuffle, however often a
+    page was captured.
+    """
+    newest = F.max(F.struct("captured_at", F.octet_length("body").alias("bytes"), "body")).alias("newest")
+    return pages.groupBy("kind", "page_key").agg(newest).select(
+        "kind", "page_key", "newest.captured_at", "newest.body")
+
+
+def walked(pages: DataFrame, tags, name: str) -> DataFrame:
+    """Element rows of ``pages``, decoded and walked once and stored for this call."""
+    return working_table(P.page_elements(pages, tags), f"elements-{name}")
 
 
 def elements_of(spark: SparkSession, base: str, kinds: list[str]) -> DataFrame:
     tags = set().union(*[X.TAGS_FOR[k] for k in kinds])
-    return walked(spark, base, stored_pages(spark, base, kinds), tags, "-".join(sorted(kinds)))
+    return walked(stored_pages(spark, base, kinds), tags, "-".join(sorted(kinds)))
 
 
 def page_transcode(spark: SparkSession, base: str) -> DataFrame:
@@ -98,13 +105,19 @@ FROM ranked WHERE rn = 1
 
 def html_tables(spark: SparkSession, base: str) -> DataFrame:
     """Every table of every decodable page, row by row."""
-    elements = walked(spark, base, stored_pages(spark, base), {"table", "tr", "td", "th"}, "all-tables")
+    elements = walked(stored_pages(spark, base), {"table", "tr", "td", "th"}, "all-tables")
     return X.html_tables(elements)
 
 
+def page_cells_by_header(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell of the pages' main tables, named by its column's header text."""
+    pages = stored_pages(spark, base, ["race", "horse", "card"])
+    return X.page_cells(walked(pages, {"table", "tr", "td", "th"}, "cells"))
+
+
 def page_horse_links(spark: SparkSession, base: str) -> DataFrame:
     """Text and target of every link to a horse page, in document order."""
-    elements = P.page_elements(P.decode_pages(stored_pages(spark, base)), {"a"})
+    elements = P.page_elements(stored_pages(spark, base), {"a"})
     return X.page_horse_links(elements)
 
 
@@ -134,16 +147,14 @@ def extract_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_card(spark: SparkSession, base: str) -> DataFrame:
-    return X.extract_card(elements_of(spark, base, ["card"]))
+    return X.extract_card(elements_of(spark, base, ["card"])).drop("captured_at")
 
 
 def extract_pedigree(spark: SparkSession, base: str) -> DataFrame:
     """Complete pedigrees; pages with any other link count go to a quarantine table."""
     elements = elements_of(spark, base, ["ped"])
     write_table(X.pedigree_quarantine(elements), dataset_dir(spark, base, "quarantine", "pedigree"))
-    path = dataset_dir(spark, base, "extracted", "pedigree")
-    write_table(X.extract_pedigree(elements), path)
-    return spark.read.parquet(path)
+    return working_table(X.extract_pedigree(elements), "pedigree")
 
 
 # Element tags the audit rules read: tables, their rows and cells, and links.
@@ -151,17 +162,9 @@ AUDIT_TAGS = {"table", "tr", "td", "th", "a"}
 
 
 def extraction_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Status of every stored page; pages that are not usable are written to quarantine.
-
-    The charset check decodes every page; the walk reads the stored
-    element rows, so the Python walk runs once.
-    """
-    pages = stored_pages(spark, base)
-    status = P.decode_pages(pages).select("kind", "page_key", "captured_at", "ok")
-    elements = walked(spark, base, pages, AUDIT_TAGS, "audit")
-    path = dataset_dir(spark, base, "audit")
-    write_table(X.extraction_audit(status, elements), path)
-    audit = spark.read.parquet(path)
+    """Status of every stored page; pages that are not usable are written to quarantine."""
+    elements = walked(stored_pages(spark, base), AUDIT_TAGS, "audit")
+    audit = working_table(X.extraction_audit(P.decode_status(elements), elements), "audit")
     write_table(audit.where(F.col("status") != "ok"), dataset_dir(spark, base, "quarantine", "pages"))
     return audit
 
@@ -200,13 +203,7 @@ def keyed_upsert_history(spark: SparkSession, base: str) -> DataFrame:
     born = F.substring("horse_id", 1, 4).alias("born")
     if not committed(spark, path):
         write_table(read_table(spark, base, "horse_history").select(*columns, born), path, ["born"])
-    pages = stored_pages(spark, base, ["horse"])
-    # The newest capture time per page is a partially aggregated group-by;
-    # pages are matched to it on (kind, key, time), so a page captured very
-    # many times does not bring every copy's body into one task.
-    newest = pages.groupBy("kind", "page_key").agg(F.max("captured_at").alias("captured_at"))
-    latest = pages.join(newest, ["kind", "page_key", "captured_at"], "left_semi")
-    elements = walked(spark, base, latest, X.TAGS_FOR["horse"], "horse-latest")
+    elements = walked(newest_pages(stored_pages(spark, base, ["horse"])), X.TAGS_FOR["horse"], "horse-latest")
     keys = X.history_tables(elements).select(F.col("page_key").alias("horse_id")).distinct().select(
         "horse_id", born)
     incoming = X.extract_history(elements).select(*columns, born)
@@ -218,17 +215,15 @@ def keyed_upsert_history(spark: SparkSession, base: str) -> DataFrame:
 def ingest_crawl_batch(spark: SparkSession, base: str) -> DataFrame:
     """Turn a batch of stored pages into the five extracted tables, upserted by key.
 
-    Pages are decoded and walked once; the element rows are stored and
-    every extractor reads them.  Unusable pages go to a quarantine table.
+    Only the latest capture of a page counts.  Pages are decoded and walked
+    once; the element rows are stored and every extractor reads them.  Unusable pages go to a quarantine table.
     Results, race info and payouts keep races already stored; histories
     and pedigrees replace the horse's stored rows.  Returns, per table,
     the rows this batch brought and the rows now stored.
     """
-    pages = stored_pages(spark, base, ["race", "horse", "ped"])
-    elements = walked(spark, base, pages, X.ALL_TAGS, "ingest")
-    status = P.decode_pages(pages).select("kind", "page_key", "captured_at", "ok")
-
-    write_table(X.extraction_audit(status, elements).where(F.col("status") != "ok"),
+    pages = newest_pages(stored_pages(spark, base, ["race", "horse", "ped"]))
+    elements = walked(pages, X.ALL_TAGS, "ingest")
+    write_table(X.extraction_audit(P.decode_status(elements), elements).where(F.col("status") != "ok"),
                 dataset_dir(spark, base, "ingest", "quarantine"))
     race_year = F.substring("race_id", 1, 4).try_cast("int").alias("year")
     born = F.substring("horse_id", 1, 4).alias("born")
@@ -243,8 +238,7 @@ def ingest_crawl_batch(spark: SparkSession, base: str) -> DataFrame:
                     ["race_id"], True, ["year"], None),
         "horse_history": (X.extract_history(elements).drop("captured_at").select("*", born),
                           ["horse_id"], False, ["born"], history_keys),
-        "pedigree": (X.extract_pedigree(elements).drop("captured_at").dropDuplicates(["horse_id"])
-                     .select("*", born), ["horse_id"], False, ["born"], None),
+        "pedigree": (X.extract_pedigree(elements).drop("captured_at").select("*", born), ["horse_id"], False, ["born"], None),
     }
     summary = None
     for name, (incoming, key, skip, parts, keys) in batches.items():

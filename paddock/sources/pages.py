@@ -101,6 +101,18 @@ ELEMENT_SCHEMA = (
 )
 
 
+# Containers repeat the text of the elements in them, so it is kept only for
+# the block of a race card that holds its conditions as plain text.
+CONTAINERS = {"table", "tr", "li", "div"}
+CONDITIONS_CLASS = "RaceData01"
+
+# The tag of the row that every page has, decodable or not.
+PAGE_TAG = "#page"
+
+# Pages whose element rows are held at once.
+WALKED_PAGES = 16
+
+
 class _Node:
     __slots__ = ("pos", "tag", "cls", "attrs", "start", "end", "table_idx", "row_idx",
                  "cell_idx", "in_thead", "path", "n_rows", "n_cells")
@@ -206,7 +218,9 @@ def walk(html: str, tags: frozenset[str]) -> list[tuple]:
     for n in w.nodes:
         if n.tag not in tags:
             continue
-        text = "".join(w.chunks[n.start:n.end if n.end is not None else len(w.chunks)])
+        text = None
+        if n.tag not in CONTAINERS or CONDITIONS_CLASS in (n.cls or "").split():
+            text = "".join(w.chunks[n.start:n.end if n.end is not None else len(w.chunks)])
         out.append((n.pos, n.tag, n.cls, n.attrs.get("href"), n.attrs.get("summary"), text,
                     [{"pos": p, "tag": t, "cls": c} for p, t, c in n.path],
                     n.table_idx, n.row_idx, n.cell_idx, n.in_thead))
@@ -217,34 +231,47 @@ _COLUMNS = ["pos", "tag", "cls", "href", "summary", "text", "path", "table_idx",
             "cell_idx", "in_thead"]
 
 
-def _element_batches(tags: frozenset[str]):
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["kind", "page_key", "captured_at"] + _COLUMNS)
+    for c in ("pos", "table_idx", "row_idx", "cell_idx"):
+        frame[c] = frame[c].astype("Int32")
+    return frame
+
+
+def _walk_batches(tags: frozenset[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = []
-            for kind, key, cap, text in zip(b["kind"], b["page_key"], b["captured_at"], b["text"]):
-                if text is None:
-                    continue
-                for r in walk(text, tags):
-                    rows.append((kind, key, cap) + r)
-            frame = pd.DataFrame(rows, columns=["kind", "page_key", "captured_at"] + _COLUMNS)
-            for c in ("pos", "table_idx", "row_idx", "cell_idx"):
-                frame[c] = frame[c].astype("Int32")
-            yield frame
+            for start in range(0, len(b), WALKED_PAGES):
+                rows = []
+                part = b.iloc[start:start + WALKED_PAGES]
+                for kind, key, cap, body in zip(part["kind"], part["page_key"], part["captured_at"], part["body"]):
+                    text = strict_decode(body, declared_charset(body))
+                    state = "undecodable" if text is None else "ok"
+                    rows.append((kind, key, cap, -1, PAGE_TAG, state) + (None,) * (len(_COLUMNS) - 3))
+                    rows += [(kind, key, cap) + r for r in (walk(text, tags) if text is not None else [])]
+                yield _frame(rows)
     return run
 
 
-def page_elements(decoded: DataFrame, tags: set[str] | frozenset[str]) -> DataFrame:
-    """One row per element of ``tags`` of every decodable page.
+def page_elements(pages: DataFrame, tags: set[str] | frozenset[str]) -> DataFrame:
+    """One row per stored page, and one per element of ``tags`` of every decodable one.
 
-    ``path`` lists the element's ancestors from the root; ``table_idx``
-    is the document-order ordinal of the nearest enclosing table (or of
-    the table itself), ``row_idx`` the ordinal of the row within it and
+    A page's own row has the tag PAGE_TAG and, as class, ``ok`` or
+    ``undecodable``.  ``path`` lists an element's ancestors from the root;
+    ``table_idx`` is the document-order ordinal of the nearest enclosing table
+    (or of the table itself), ``row_idx`` the ordinal of the row within it and
     ``cell_idx`` the ordinal of the cell within its row.  ``text`` is the
     element's text with tags removed, entities decoded and each ``<br>``
-    read as a line break.
+    read as a line break; containers have none.
     """
-    ok = decoded.where(F.col("ok")).select("kind", "page_key", "captured_at", "text")
-    return ok.mapInPandas(_element_batches(frozenset(tags)), ELEMENT_SCHEMA)
+    return pages.select("kind", "page_key", "captured_at", "body").mapInPandas(
+        _walk_batches(frozenset(tags)), ELEMENT_SCHEMA)
+
+
+def decode_status(elements: DataFrame) -> DataFrame:
+    """Every page with its ``ok`` flag, from the pages' own rows."""
+    return elements.where(F.col("tag") == PAGE_TAG).select(
+        "kind", "page_key", "captured_at", (F.col("cls") == "ok").alias("ok"))
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,7 @@ def _pages(spark, rows):
 
 
 def _elements(spark, rows, kind):
-    return P.page_elements(P.decode_pages(_pages(spark, rows)), X.TAGS_FOR[kind])
+    return P.page_elements(_pages(spark, rows), X.TAGS_FOR[kind])
 
 
 def _head(charset: str) -> str:
@@ -187,7 +187,7 @@ def test_horse_links_are_numbered_and_cut_at_the_first_break(spark):
             + "</body></html>")
     rows = [("race", "202506010101", page, "euc-jp"),
             ("race", "202506010102", _head("EUC-JP") + "<p>リンクなし</p></body></html>", "euc-jp")]
-    elements = P.page_elements(P.decode_pages(_pages(spark, rows)), {"a"})
+    elements = P.page_elements(_pages(spark, rows), {"a"})
     links = [(r.page_key, r.pos, r.horse_id, r.text)
              for r in X.page_horse_links(elements).orderBy("page_key", "pos").collect()]
     assert links == [("202506010101", 0, "2022105001", "アルファ & 子"),
