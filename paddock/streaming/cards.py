@@ -9,10 +9,10 @@ due range, ``post_time - 3 minutes <= captured_at < post_time``.
   rewrites only the race days it touched, so the result does not depend
   on the order in which captures arrive, and a replayed batch changes
   nothing.
-* ``outbox_stream`` writes one report message per race.  A batch scores
-  only races that have no message yet (``left_anti`` against the
-  outbox partitions of the batch's race days), so a restart or a replayed
-  batch never writes a second one.
+* ``outbox_stream`` keeps one report message per race.  It maintains the
+  due cards in the same way and writes the message of every race that a batch
+  touches anew, so a card that arrives in several files ends up whole, and
+  a restart or a replayed batch never adds a second message.
 
 Both run from a checkpoint, with ``trigger(availableNow=True)`` for
 batch-style runs; the same code runs continuously with a processing-time
@@ -41,13 +41,16 @@ DUE_SCHEMA = ("race_id string, captured_at timestamp_ntz, horse_id string, horse
 OUTBOX_SCHEMA = "race_id string, due_at timestamp_ntz, text string, race_day date"
 
 
-def card_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Card snapshots read as a file stream, one file per trigger step.
+def card_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Card snapshots read as a file stream.
 
+    A batch takes all files that have arrived, or ``files_per_batch`` at most.
     ``path`` is a folder that receives snapshot files; a single local
     file is streamed from its folder through a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if "://" not in path and os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -65,61 +68,70 @@ def _race_day(df: DataFrame) -> DataFrame:
     return df.withColumn("race_day", F.to_date("post_time"))
 
 
+def merge_due(spark: SparkSession, due: DataFrame, out: str) -> DataFrame:
+    """Merge due rows of a batch into the due cards stored at ``out``; returns the stored table.
+
+    Only the race days of the batch are rewritten.  A capture that is earlier
+    than the stored one replaces it, and rows of the same capture complete it.
+    """
+    if not committed(spark, out):
+        write_table(due, out, ["race_day"])
+    else:
+        stored = spark.read.schema(due.schema).parquet(out)
+        stored = stored.join(due.select("race_day").distinct(), "race_day", "left_semi")
+        merged = earliest_capture(stored.unionByName(due)).dropDuplicates(["race_id", "captured_at", "horse_id"])
+        staged_replace(spark, merged, out, ["race_day"])
+    return spark.read.schema(due.schema).parquet(out)
+
+
 def due_cards_stream(spark: SparkSession, cards_path: str, schedule: DataFrame, out: str,
-                     checkpoint: str):
+                     checkpoint: str, files_per_batch: int | None = None):
     """Start the stream that maintains each race's due card at ``out``."""
     schema = spark.read.parquet(cards_path).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        cand = _race_day(earliest_capture(due_rows(batch, schedule)).select(*DUE_COLUMNS)).persist()
+        due = _race_day(earliest_capture(due_rows(batch, schedule)).select(*DUE_COLUMNS)).persist()
         try:
-            if cand.isEmpty():
-                return
-            if not committed(spark, out):
-                write_table(cand, out, ["race_day"])
-                return
-            days = cand.select("race_day").distinct()
-            stored = spark.read.schema(DUE_SCHEMA).parquet(out).join(days, "race_day", "left_semi")
-            merged = earliest_capture(stored.unionByName(cand)).dropDuplicates(
-                ["race_id", "captured_at", "horse_id"])
-            staged_replace(spark, merged, out, ["race_day"])
+            if not due.isEmpty():
+                merge_due(spark, due, out)
         finally:
-            cand.unpersist()
+            due.unpersist()
 
-    return (card_stream(spark, cards_path, schema).writeStream
+    return (card_stream(spark, cards_path, schema, files_per_batch).writeStream
             .foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def outbox_stream(spark: SparkSession, cards_path: str, schedule: DataFrame, history: DataFrame,
-                  gbt, mlp, out: str, checkpoint: str):
-    """Start the stream that writes one report message per race to the outbox at ``out``.
+                  gbt, mlp, out: str, checkpoint: str, files_per_batch: int | None = None):
+    """Start the stream that keeps one report message per race in the outbox at ``out``.
 
-    The models are loaded once by the caller and reused by every batch.
+    The models are loaded once by the caller and reused by every batch.  The
+    due cards that the messages are written from are stored beside the outbox.
     """
     schema = spark.read.parquet(cards_path).schema
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        due = earliest_capture(due_rows(batch, schedule))
-        if committed(spark, out):
-            # Only the race days of this batch are read from the outbox, so
-            # the check does not grow with the outbox's history.
-            days = _race_day(due).select("race_day").distinct()
-            sent = spark.read.schema(OUTBOX_SCHEMA).parquet(out).join(days, "race_day", "left_semi")
-            due = due.join(sent.select("race_id"), "race_id", "left_anti")
-        due = due.persist()
+        found = _race_day(earliest_capture(due_rows(batch, schedule))).persist()
         try:
-            if due.isEmpty():
+            if found.isEmpty():
                 return
+            days, races = found.select("race_day").distinct(), found.select("race_id").distinct()
+            due = merge_due(spark, found, f"{out}__cards").join(days, "race_day", "left_semi")
+            due = due.join(races, "race_id", "left_semi")
             scored = score_cards(card_inputs(due, history), gbt, mlp)
             messages = report_messages(due, scored).join(
                 due.select("race_id", "due_at", "post_time").distinct(), "race_id")
-            write_table(_race_day(messages).select("race_id", "due_at", "text", "race_day"),
-                        out, ["race_day"], mode="append")
+            messages = _race_day(messages).select("race_id", "due_at", "text", "race_day")
+            if not committed(spark, out):
+                write_table(messages, out, ["race_day"])
+                return
+            others = spark.read.schema(OUTBOX_SCHEMA).parquet(out).join(days, "race_day", "left_semi")
+            staged_replace(spark, others.join(races, "race_id", "left_anti").unionByName(messages), out, ["race_day"])
         finally:
-            due.unpersist()
+            found.unpersist()
 
-    return (card_stream(spark, cards_path, schema).writeStream
+    return (card_stream(spark, cards_path, schema, files_per_batch).writeStream
             .foreachBatch(deliver).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
