@@ -8,14 +8,16 @@ betting, where odds move and a scratched horse's stake is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import betting as B
 from paddock.operators.clean import CLEAN_INFO_CTE, CLEAN_RESULTS_CTE, RUNNERS_CTE
-from paddock.plans.cleaning import cleaned_results, cleaned_runners
-from paddock.session import dataset_dir
-from paddock.sources.store import write_table
+from paddock.plans.cleaning import cleaned_info, cleaned_results, cleaned_runners
+from paddock.plans.features import build_training_set
+from paddock.plans.models import gbt_model, mlp_model
+from paddock.plans.scoring import score_cards
+from paddock.sources.store import working_table
 from paddock.sources.tables import read_table
 
 BACKTEST_YEAR = 2025
@@ -61,16 +63,12 @@ def settle_win_bets(spark: SparkSession, base: str) -> DataFrame:
 def backtest(spark: SparkSession, base: str, picks: DataFrame, rule: str) -> DataFrame:
     """Settle ``picks`` and store the settled bets and the daily profit table.
 
-    Both tables are written under the dataset's folder; the daily table
-    is returned from its stored copy.
+    Every call writes both tables to folders of its own, named after ``rule``.
     """
     settled = B.settle(B.with_stake(picks), win_payouts(spark, base))
-    bets_path = dataset_dir(spark, base, "backtest", rule, "bets")
-    write_table(settled.select("race_id", "horse_id", "horse_no", "race_date", "win_odds", "score",
-                               "stake", "payout_rate", "returned"), bets_path)
-    daily_path = dataset_dir(spark, base, "backtest", rule, "daily_pnl")
-    write_table(B.daily_pnl(spark.read.parquet(bets_path)), daily_path)
-    return spark.read.parquet(daily_path).select(
+    bets = working_table(settled.select("race_id", "horse_id", "horse_no", "race_date", "win_odds", "score",
+                                        "stake", "payout_rate", "returned"), f"bets-{rule}")
+    return working_table(B.daily_pnl(bets), f"daily-{rule}").select(
         "race_date", "stake", "returned", "profit", "cumulative_profit")
 
 
@@ -91,6 +89,40 @@ def backtest_top_n_rule(spark: SparkSession, base: str, year: int = BACKTEST_YEA
     return backtest(spark, base, picks, "top_n")
 
 
+def backtest_model_scores(spark: SparkSession, base: str, year: int = BACKTEST_YEAR) -> DataFrame:
+    """Both models' scores on a season they never saw, with each rule's picks and every bet settled.
+
+    Stores the settled picks and the daily profit of each model and rule beside
+    the result.  Runners without odds or popularity have no score and are
+    never picked.
+    """
+    season = cleaned_info(spark, base).where(F.year("race_date") == year).select("race_id", "race_date")
+    runners = build_training_set(spark, base).join(season, "race_id")
+    scored = score_cards(runners, gbt_model(spark, base), mlp_model(spark, base)).withColumnsRenamed(
+        {"pred_gbt": "gbt", "pred_mlp": "mlp"})
+    scored = scored.unpivot(["race_id", "horse_id", "race_date", "horse_no", "win_odds"], ["gbt", "mlp"],
+                            "model", "score")
+    by_score = Window.partitionBy("model", "race_id").orderBy(F.desc("score"))
+    ties = Window.partitionBy("model", "race_id", "score")
+    rank = F.rank().over(by_score) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+    ranked = scored.withColumn("score_rank", F.when(F.col("score").isNotNull(), rank))
+    picked = ranked.withColumns({
+        "pick_threshold": F.coalesce(F.col("score") >= B.THRESHOLD, F.lit(False)),
+        "pick_top_n": F.coalesce(F.col("score_rank") <= 3, F.lit(False))})
+    settled = B.settle(B.with_stake(picked), win_payouts(spark, base)).withColumn(
+        "returned", F.when(F.col("stake").isNotNull(), F.col("returned")))
+    bets = working_table(settled.select(
+        "model", "race_id", "horse_id", "race_date", "horse_no", "win_odds", "score", "score_rank", "pick_threshold",
+        "pick_top_n", "stake", "payout_rate", "returned"), "bets-models")
+    rules = bets.unpivot(["model", "race_date", "stake", "returned"], ["pick_threshold", "pick_top_n"], "rule", "picked")
+    daily = rules.where(F.col("picked") & F.col("stake").isNotNull()).groupBy("model", "rule", "race_date").agg(
+        F.sum("stake").alias("stake"), F.sum("returned").alias("returned"))
+    running = Window.partitionBy("model", "rule").orderBy("race_date").rowsBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("profit", F.col("returned") - F.col("stake"))
+    working_table(daily.withColumn("cumulative_profit", F.sum("profit").over(running)), "daily-models")
+    return bets
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

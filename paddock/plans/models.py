@@ -32,11 +32,13 @@ def _saved(spark: SparkSession, path: str) -> bool:
 
 
 def fitted_encoder(spark: SparkSession, base: str, name: str = MODEL_NAME) -> StringIndexerModel:
-    path = _path(spark, base, name, "encoder")
-    if _saved(spark, path):
-        return StringIndexerModel.load(path)
+    """The encoder of the training set as it stands now, stored beside the models.
+
+    It is fitted on every call, so it can't fall behind a rebuilt training
+    set; a stored model keeps the encoder that it was trained with.
+    """
     encoder = M.fit_encoder(labelled_rows(spark, base).where(F.col("split") == "train"))
-    encoder.write().overwrite().save(path)
+    encoder.write().overwrite().save(_path(spark, base, name, "encoder"))
     return encoder
 
 
