@@ -26,7 +26,7 @@ MOST_REPEATED = 0.2
 CONTENT_SHARE = 0.5
 
 #: What the field learns from: labelled documents of each class, and lines of each.
-SAMPLE_DOCUMENTS = 1500
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_LINES = 64
 
 FEATURES = 9
