@@ -17,6 +17,9 @@ THRESHOLD = 0.5
 TARGET_RETURN = 5000
 WIN = "単勝"
 
+# Bet types whose selection names the finishing order.
+ORDERED_TYPES = ("馬単", "三連単")
+
 
 def with_stand_in_score(df: DataFrame, odds_col: str = "win_odds", name: str = "score") -> DataFrame:
     """The market's implied chance, ``1 / odds``, as a score to pick on."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import racing as R
+from paddock.operators.schedule import post_time
 from paddock.sources.pages import clean_text, first_line, has_class, inside, nearest
 from paddock.sources.tables import CARD_COLUMNS, HISTORY_COLUMNS, RESULT_COLUMNS
 
@@ -339,15 +340,16 @@ def calendar_days(elements: DataFrame) -> DataFrame:
     links = cal.where((F.col("tag") == "a") & F.col("href").isNotNull()).withColumn(
         "_cell", nearest("td", "RaceCellBox")).where(F.col("_cell").isNotNull())
     first = links.groupBy(*PAGE, "_cell").agg(F.min_by("href", "pos").alias("href"))
-    url = F.when(F.col("href").startswith(".."),
-                 F.concat(F.lit(RACE_SITE), F.substring("href", 3, 1 << 20))).otherwise(F.col("href"))
     day = F.regexp_extract("href", r"=([0-9]{8})$", 1)
     return first.select(F.try_to_date(F.nullif(day, F.lit("")), "yyyyMMdd").alias("race_date"),
-                        url.alias("url")).distinct()
+                        absolute_url(F.col("href")).alias("url")).distinct()
 
 
 def day_races(elements: DataFrame) -> DataFrame:
-    """Races listed on race-day pages, with the start-time text (23:59 when not shown)."""
+    """Races listed on race-day pages, with the start-time text (23:59 when not shown).
+
+    Where captures of a day differ on a race, the latest counts.
+    """
     day = _of_kind(elements, "day")
     inside_item = day.withColumn("_li", nearest("li", "RaceList_DataItem")).where(F.col("_li").isNotNull())
     first_link = inside_item.where(F.col("tag") == "a").groupBy(*PAGE, "_li").agg(
@@ -358,9 +360,32 @@ def day_races(elements: DataFrame) -> DataFrame:
     n = F.coalesce(F.size("_s"), F.lit(0))
     picked = F.when(n == 4, F.get("_s", 0)["text"]).when(n == 5, F.get("_s", 1)["text"])
     time_text = F.coalesce(clean_text(picked), F.lit("23:59"))
-    return items.select(
-        F.col("page_key").alias("list_date"), R.id_from_url("url").alias("race_id"), "url",
-        time_text.alias("time_text")).distinct()
+    listed = items.select(F.col("page_key").alias("list_date"), R.id_from_url("url").alias("race_id"),
+                          F.struct("captured_at", "url", time_text.alias("time_text")).alias("_item"))
+    latest = listed.groupBy("list_date", "race_id").agg(F.max("_item").alias("_item"))
+    return latest.select("list_date", "race_id", "_item.url", "_item.time_text")
+
+
+def absolute_url(url) -> F.Column:
+    """A link of a race-day or calendar page with its leading ``..`` replaced by the site."""
+    return F.when(url.startswith(".."), F.concat(F.lit(RACE_SITE), F.substring(url, 3, 1 << 20))).otherwise(url)
+
+
+def race_day_programme(days: DataFrame, races: DataFrame, date: str | None = None) -> DataFrame:
+    """The races of one day of ``calendar_days`` in starting order, from ``day_races``.
+
+    ``date`` reads like 2025-04-06; without it the latest listed day counts.
+    A race without a readable time comes last, at 23:59.
+    """
+    latest = days.agg(F.max("race_date").alias("race_date")) if date is None else None
+    day = days.join(latest, "race_date") if date is None else days.where(F.col("race_date") == F.lit(date).cast("date"))
+    day = day.groupBy("race_date").agg(F.min("url").alias("day_url"))
+    listed = races.join(day.withColumn("list_date", F.date_format("race_date", "yyyyMMdd")), "list_date")
+    listed = listed.withColumn("_late", F.lit("23:59")).select(
+        "race_id", F.coalesce(post_time("list_date", "time_text"), post_time("list_date", "_late")).alias("post_time"),
+        absolute_url(F.col("url")).alias("url"), "day_url")
+    order = Window.partitionBy("day_url").orderBy("post_time", "race_id")
+    return listed.select((F.row_number().over(order) - 1).cast("int").alias("seq"), "*")
 
 
 def page_horse_links(elements: DataFrame) -> DataFrame:

@@ -108,6 +108,27 @@ def form_features(runner_rows: DataFrame, clean_hist: DataFrame, n: int = N_LAST
     )
 
 
+UNKNOWN_JOCKEY = "00000"
+
+
+def jockey_form(runner_rows: DataFrame) -> DataFrame:
+    """Rides, wins and top-three finishes of each runner's jockey before race day.
+
+    Rides are summed per jockey and day and a window runs over those days, so
+    a busy jockey's rides never meet in one task.  An unknown jockey has nulls.
+    """
+    known = runner_rows.where(F.col("jockey_id").isNotNull() & (F.col("jockey_id") != UNKNOWN_JOCKEY))
+    days = known.groupBy("jockey_id", "race_date").agg(
+        F.count(F.lit(1)).alias("starts"), F.count_if(F.col("finish_rank") == 1).alias("wins"),
+        F.count_if(F.col("finish_rank") < 4).alias("top3"))
+    before = Window.partitionBy("jockey_id").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = days.select("jockey_id", "race_date", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"jockey_{c}") for c in ("starts", "wins", "top3")])
+    return runner_rows.join(totals, ["jockey_id", "race_date"], "left").select(
+        "race_id", "horse_id", "jockey_id", "race_date", "jockey_starts", "jockey_wins", "jockey_top3",
+        F.when(F.col("jockey_starts") > 0, F.col("jockey_top3") / F.col("jockey_starts")).alias("jockey_top3_rate"))
+
+
 def prior_starts(runner_rows: DataFrame, clean_hist: DataFrame) -> DataFrame:
     """Every earlier finished start of each runner's horse, as explicit pairs.
 
@@ -195,3 +216,18 @@ SELECT race_id, horse_id, source_pos, history_date, meeting, rank, central FROM
 
 START_SEQUENCE_SQL = f"""WITH {FORM_CTES}
 SELECT race_id, horse_id, source_pos, history_date, CAST(n_all - 1 AS INTEGER) AS no FROM seq"""
+
+
+JOCKEY_FORM_SQL = f"""WITH {CLEAN_RESULTS_CTE}, {CLEAN_INFO_CTE}, {RUNNERS_CTE},
+known AS (SELECT * FROM runners WHERE jockey_id IS NOT NULL AND jockey_id <> '00000'),
+record AS (
+  SELECT race_id, horse_id,
+    count(*) OVER earlier AS starts, count(*) FILTER (finish_rank = 1) OVER earlier AS wins,
+    count(*) FILTER (finish_rank < 4) OVER earlier AS top3
+  FROM known
+  WINDOW earlier AS (PARTITION BY jockey_id ORDER BY race_date
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT r.race_id, r.horse_id, r.jockey_id, r.race_date, k.starts AS jockey_starts, k.wins AS jockey_wins,
+  k.top3 AS jockey_top3, CASE WHEN k.starts > 0 THEN k.top3 / k.starts END AS jockey_top3_rate
+FROM runners r LEFT JOIN record k USING (race_id, horse_id)"""

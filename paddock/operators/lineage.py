@@ -56,3 +56,18 @@ def ancestor_year_stats(window_rows: DataFrame, pedigree: DataFrame, role: str =
         F.sum("starts").cast("long").alias("starts"),
         F.sum("prize").cast("double").alias("prize"),
     ).select("year", role, "wins", "starts", "prize")
+
+
+def ancestor_records(starts: DataFrame, pedigree: DataFrame) -> DataFrame:
+    """Starts, wins, top-three finishes and prize per year, pedigree role and name.
+
+    Starts are summed per horse and year before they meet the pedigree, so
+    a popular sire's starts never reach one task as rows.
+    """
+    per_horse = starts.groupBy("year", "horse_id").agg(
+        F.count(F.lit(1)).alias("starts"), F.count_if(F.col("rank") == 1).alias("wins"),
+        F.count_if(F.col("rank") < 4).alias("top3"), F.coalesce(F.sum("prize"), F.lit(0.0)).alias("prize"))
+    roles = valid_pedigree(pedigree).unpivot("horse_id", list(ROLE_POSITIONS), "role", "name")
+    named = per_horse.join(roles.where(F.col("name").isNotNull()), "horse_id")
+    return named.groupBy("year", "role", "name").agg(
+        *[F.sum(c).alias(c) for c in ("starts", "wins", "top3", "prize")])

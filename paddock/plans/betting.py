@@ -49,6 +49,16 @@ def expand_payouts(spark: SparkSession, base: str) -> DataFrame:
     return B.expand_payouts(read_table(spark, base, "payouts"))
 
 
+def expand_payouts_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """The winning numbers of every bet type as lists, in finishing order where the bet asks for it."""
+    numbers = F.regexp_extract_all("selection", F.lit("([0-9]+)")).cast("array<int>")
+    ordered = F.coalesce(F.col("bet_type").isin(*B.ORDERED_TYPES), F.lit(False))
+    return expand_payouts(spark, base).withColumn("numbers", F.coalesce(numbers, F.array().cast("array<int>"))).select(
+        "race_id", "bet_type", "pos",
+        F.when(ordered, F.col("numbers")).otherwise(F.array_sort("numbers")).alias("numbers"),
+        ordered.alias("ordered"), "payout")
+
+
 def win_payouts(spark: SparkSession, base: str) -> DataFrame:
     return B.win_payouts(expand_payouts(spark, base))
 
@@ -169,6 +179,12 @@ wins AS (
 
 EXPAND_PAYOUTS_SQL = f"WITH {EXPAND_PAYOUTS_CTE} SELECT * FROM expanded"
 
+EXPAND_PAYOUTS_BY_TYPE_SQL = f"""WITH {EXPAND_PAYOUTS_CTE},
+found AS (SELECT *, CAST(regexp_extract_all(selection, '[0-9]+') AS INTEGER[]) AS numbers,
+                 bet_type IN ('馬単', '三連単') AS ordered FROM expanded)
+SELECT race_id, bet_type, pos, CASE WHEN ordered THEN numbers ELSE list_sort(numbers) END AS numbers, ordered, payout
+FROM found"""
+
 _STAKE = "CAST(ceil(5000.0 / win_odds / 100.0) * 100 AS BIGINT)"
 
 SETTLE_WIN_BETS_SQL = f"""WITH {CLEAN_RESULTS_CTE}, {EXPAND_PAYOUTS_CTE},

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions import racing as R
 from paddock.operators import clean
+from paddock.operators.clean import CLEAN_INFO_CTE
 from paddock.session import dataset_dir
-from paddock.sources.store import working_table, snapshot_table
+from paddock.sources.store import snapshot_table, working_table
 from paddock.sources.tables import read_table, year_range_scan
 
 # The modelling window the breeding statistics look back from.
@@ -72,6 +73,39 @@ def results_with_info(spark: SparkSession, base: str) -> DataFrame:
     return clean.results_with_info(cleaned_results(spark, base), cleaned_info(spark, base))
 
 
+def incomplete_histories(spark: SparkSession, base: str) -> DataFrame:
+    """Horses whose stored history lacks days on which they are known to have started.
+
+    Rows move as (horse, day) pairs without repeats.
+    """
+    known = read_table(spark, base, "race_results").select("race_id", "horse_id").where(
+        F.col("horse_id").isNotNull()).distinct()
+    known = known.join(cleaned_info(spark, base).select("race_id", "race_date"), "race_id")
+    history = read_table(spark, base, "horse_history")
+    days = history.select("horse_id", R.slash_date("race_date").alias("race_date")).distinct()
+    found = known.join(days.withColumn("_stored", F.lit(True)), ["horse_id", "race_date"], "left")
+    missing = F.when(F.col("_stored").isNull(), F.col("race_date"))
+    horses = found.groupBy("horse_id").agg(
+        F.count(F.lit(1)).alias("starts"), F.count(missing).alias("missing_starts"),
+        F.min(missing).alias("first_missing"), F.max(missing).alias("last_missing")).where("missing_starts > 0")
+    any_row = history.select("horse_id").distinct().withColumn("_any", F.lit(True))
+    return horses.join(any_row, "horse_id", "left").select(
+        *horses.columns, F.coalesce("_any", F.lit(False)).alias("has_history"))
+
+
+INCOMPLETE_HISTORIES_SQL = f"""WITH {CLEAN_INFO_CTE},
+known AS (SELECT DISTINCT r.race_id, r.horse_id, i.race_date FROM race_results r JOIN clean_info i USING (race_id)),
+missed AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM horse_history h WHERE h.horse_id = known.horse_id
+                        AND CAST(try_strptime(h.race_date, '%Y/%m/%d') AS DATE) = known.race_date) AS missing
+  FROM known WHERE horse_id IS NOT NULL
+)
+SELECT horse_id, count(*) AS starts, count(*) FILTER (missing) AS missing_starts,
+  min(race_date) FILTER (missing) AS first_missing, max(race_date) FILTER (missing) AS last_missing,
+  EXISTS (SELECT 1 FROM horse_history h WHERE h.horse_id = missed.horse_id) AS has_history
+FROM missed GROUP BY horse_id HAVING count(*) FILTER (missing) > 0"""
+
+
 def year_range(spark: SparkSession, base: str, start: int = WINDOW_START,
                end: int = WINDOW_END) -> DataFrame:
     """All result rows of races in an inclusive range of years."""

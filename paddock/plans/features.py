@@ -47,6 +47,11 @@ def start_sequence(spark: SparkSession, base: str) -> DataFrame:
     return form.start_sequence(prior_starts(spark, base))
 
 
+def jockey_form(spark: SparkSession, base: str) -> DataFrame:
+    """Each runner's jockey's record before race day."""
+    return form.jockey_form(cleaned_runners(spark, base))
+
+
 def split_of(race_id) -> "F.Column":
     year = R.race_year(race_id)
     out = F.lit(None).cast("string")

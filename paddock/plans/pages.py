@@ -125,8 +125,19 @@ def calendar_days(spark: SparkSession, base: str) -> DataFrame:
     return X.calendar_days(elements_of(spark, base, ["calendar"]))
 
 
+# Race-day pages often declare another charset than the one they are written in.
+DAY_CHARSETS = ("EUC-JP", "SHIFT_JIS")
+
+
 def day_races(spark: SparkSession, base: str) -> DataFrame:
-    return X.day_races(elements_of(spark, base, ["day"]))
+    """Races listed on race-day pages, with link and start-time text."""
+    elements = P.page_elements(stored_pages(spark, base, ["day"]), X.TAGS_FOR["day"], DAY_CHARSETS)
+    return X.day_races(working_table(elements, "elements-day"))
+
+
+def race_day_programme(spark: SparkSession, base: str, date: str | None = None) -> DataFrame:
+    """One day's races in starting order, by default those of the latest day on the calendar."""
+    return X.race_day_programme(calendar_days(spark, base), day_races(spark, base), date)
 
 
 def extract_results(spark: SparkSession, base: str) -> DataFrame:

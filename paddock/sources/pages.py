@@ -238,14 +238,15 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return frame
 
 
-def _walk_batches(tags: frozenset[str]):
+def _walk_batches(tags: frozenset[str], fallbacks: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for start in range(0, len(b), WALKED_PAGES):
                 rows = []
                 part = b.iloc[start:start + WALKED_PAGES]
                 for kind, key, cap, body in zip(part["kind"], part["page_key"], part["captured_at"], part["body"]):
-                    text = strict_decode(body, declared_charset(body))
+                    tries = (strict_decode(body, c) for c in (declared_charset(body), *fallbacks))
+                    text = next((t for t in tries if t is not None), None)
                     state = "undecodable" if text is None else "ok"
                     rows.append((kind, key, cap, -1, PAGE_TAG, state) + (None,) * (len(_COLUMNS) - 3))
                     rows += [(kind, key, cap) + r for r in (walk(text, tags) if text is not None else [])]
@@ -253,7 +254,8 @@ def _walk_batches(tags: frozenset[str]):
     return run
 
 
-def page_elements(pages: DataFrame, tags: set[str] | frozenset[str]) -> DataFrame:
+def page_elements(pages: DataFrame, tags: set[str] | frozenset[str],
+                  fallbacks: tuple[str, ...] = ()) -> DataFrame:
     """One row per stored page, and one per element of ``tags`` of every decodable one.
 
     A page's own row has the tag PAGE_TAG and, as class, ``ok`` or
@@ -262,10 +264,11 @@ def page_elements(pages: DataFrame, tags: set[str] | frozenset[str]) -> DataFram
     (or of the table itself), ``row_idx`` the ordinal of the row within it and
     ``cell_idx`` the ordinal of the cell within its row.  ``text`` is the
     element's text with tags removed, entities decoded and each ``<br>``
-    read as a line break; containers have none.
+    read as a line break; containers have none.  ``fallbacks`` are charsets to
+    try, in order, where the declared one doesn't fit the bytes.
     """
     return pages.select("kind", "page_key", "captured_at", "body").mapInPandas(
-        _walk_batches(frozenset(tags)), ELEMENT_SCHEMA)
+        _walk_batches(frozenset(tags), fallbacks), ELEMENT_SCHEMA)
 
 
 def decode_status(elements: DataFrame) -> DataFrame:
