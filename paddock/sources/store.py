@@ -79,7 +79,7 @@ def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
     """
     stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     write_table(new_contents, stage, partition_by)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(new_contents.schema).parquet(stage)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode",
@@ -88,7 +88,7 @@ def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     _remove_stage(spark, stage)
-    return spark.read.parquet(path)
+    return spark.read.schema(new_contents.schema).parquet(path)
 
 
 def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
@@ -105,19 +105,21 @@ def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[
     carry the ``partition_by`` columns too.  Running the same upsert twice
     leaves the table as after the first run.
     """
+    # A table without rows has no file that a schema could be read from.
+    reader = spark.read.schema(incoming.schema)
     incoming = incoming.persist()
     try:
         if not committed(spark, path):
             write_table(incoming, path, partition_by)
-            return spark.read.parquet(path)
-        stored = spark.read.parquet(path)
+            return reader.parquet(path)
+        stored = reader.parquet(path)
         part_cols = list(partition_by or [])
         if keys is None:
             keys = incoming.select(*key, *[c for c in part_cols if c not in key]).distinct()
         if skip:
             fresh = incoming.join(stored.select(*key).distinct(), key, "left_anti")
             write_table(fresh.select(*stored.columns), path, partition_by, mode="append")
-            return spark.read.parquet(path)
+            return reader.parquet(path)
         if partition_by:
             touched = keys.select(*partition_by).distinct()
             scope = stored.join(touched, partition_by, "left_semi")

@@ -14,9 +14,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import metrics
-from paddock.plans import features, models
-from paddock.sources.tables import FEATURES
+from paddock.operators import metrics, report
+from paddock.plans import betting, features, models, scoring
+from paddock.sources.tables import FEATURES, read_table
 
 
 def _auc_brute_force(rows):
@@ -114,3 +114,48 @@ def test_saved_models_score_exactly_as_before(spark, small_dir, labelled):
                      F.count_distinct("race_id", "horse_id").alias("keys")).first()
     assert stats.differ == 0
     assert stats.n == stats.keys == labelled.count()
+
+
+def test_ranking_metrics_over_many_partitions(spark):
+    """A million and more distinct scores, whose ranks are known from how they are made."""
+    n = 1_200_000
+    rows = spark.range(n).select(F.lit("a").alias("split"), (F.col("id") / n).alias("score"),
+                                 (F.pmod(F.xxhash64("id"), F.lit(n)) < F.col("id")).cast("int").alias("y"))
+    local = rows.select("score", "y").toPandas().sort_values("score")
+    below = (1 - local.y).cumsum()
+    want = float(below[local.y == 1].sum()) / local.y.sum() / (1 - local.y).sum()
+    (got,) = metrics.auc_by_group(rows).collect()
+    assert got.rows == n and abs(got.auc - want) < 1e-9
+    points = metrics.roc_points(rows)
+    assert points.where("fpr NOT BETWEEN 0 AND 1 OR tpr NOT BETWEEN 0 AND 1").count() == 0
+    assert points.count() == n
+
+
+def test_category_codes_follow_a_rebuilt_training_set(spark, small_dir, monkeypatch):
+    rows = models.labelled_rows(spark, small_dir)
+    models.apply_category_codes(spark, small_dir)
+    changed = rows.withColumn("weather", F.when(F.col("horse_no") == 1, "AAA").otherwise(F.col("weather")))
+    monkeypatch.setattr(models, "labelled_rows", lambda *_: changed)
+    codes = {r.value: r.code for r in models.fit_category_codes(spark, small_dir).where("column_name = 'weather'").collect()}
+    applied = models.apply_category_codes(spark, small_dir).join(changed.select("race_id", "horse_id", "weather"), ["race_id", "horse_id"])
+    found = {(r.weather, r.weather_code) for r in applied.select("weather", "weather_code").distinct().collect() if r.weather in codes}
+    assert "AAA" in codes and found <= set(codes.items()) and ("AAA", codes["AAA"]) in found
+
+
+def test_model_backtest_picks_follow_the_scores(spark, mid_dir):
+    rows = betting.backtest_model_scores(spark, mid_dir).toPandas()
+    assert set(rows.model) == {"gbt", "mlp"} and (rows.groupby("model").size().nunique() == 1)
+    assert (rows.pick_threshold == (rows.score >= 0.5)).all()
+    ranks = rows.groupby(["model", "race_id"]).score.rank(ascending=False)
+    assert (ranks.fillna(-1) == rows.score_rank.fillna(-1)).all()
+    assert (rows.pick_top_n == (ranks <= 3)).all()
+    assert rows.groupby(["race_id", "horse_id"]).stake.nunique().le(1).all()
+
+
+def test_card_scores_are_probabilities_of_the_due_runners(spark, small_dir):
+    scored = scoring.score_race_cards(spark, small_dir)
+    due = report.due_snapshots(read_table(spark, small_dir, "race_cards"), read_table(spark, small_dir, "race_schedule"))
+    keys = ["race_id", "horse_id"]
+    assert scored.count() == due.select(*keys).distinct().count() == scored.join(due.select(*keys).distinct(), keys).count()
+    assert scored.where("pred_gbt NOT BETWEEN 0 AND 1 OR pred_mlp NOT BETWEEN 0 AND 1").count() == 0
+    assert scored.where("win_odds IS NULL AND pred_gbt IS NOT NULL").count() == 0

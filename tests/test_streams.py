@@ -106,3 +106,27 @@ def test_outbox_has_one_message_per_due_race_after_restart(spark, small_dir):
     for row in outbox.collect():
         lines = row.text.split("\n")
         assert sum(1 for line in lines if "/" in line and line.count("/") == 2 and "予測値" not in line) <= 10
+
+
+def test_messages_do_not_depend_on_how_cards_arrive(spark, small_dir):
+    """Cards in one file, in four that split every capture, and those in reverse order."""
+    cards = read_table(spark, small_dir, "race_cards")
+    schedule = read_table(spark, small_dir, "race_schedule")
+    args = (schedule, cleaned_history(spark, small_dir), gbt_model(spark, small_dir), mlp_model(spark, small_dir))
+    messages = []
+    for name, order in (("one", [None]), ("four", [0, 1, 2, 3]), ("reverse", [3, 2, 1, 0])):
+        root = _scratch(spark, f"split-{name}")
+        source = os.path.join(root, "in")
+        os.makedirs(source)
+        for i, part in enumerate(order):
+            rows = cards if part is None else cards.where(F.pmod(F.xxhash64("horse_id"), F.lit(4)) == part)
+            stage = os.path.join(root, f"stage{i}")
+            rows.coalesce(1).write.parquet(stage)
+            (file,) = [n for n in os.listdir(stage) if n.endswith(".parquet")]
+            os.replace(os.path.join(stage, file), os.path.join(source, f"cards-{i}.parquet"))
+            os.utime(os.path.join(source, f"cards-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+        out = os.path.join(root, "out")
+        S.outbox_stream(spark, source, *args, out, os.path.join(root, "ckpt"), files_per_batch=1).awaitTermination()
+        rows = spark.read.schema(S.OUTBOX_SCHEMA).parquet(out).collect()
+        messages.append(sorted((r.race_id, r.due_at, r.text) for r in rows))
+    assert messages[0] and messages[0] == messages[1] == messages[2]
