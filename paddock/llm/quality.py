@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 WINDOW_WORDS = 5
 LEAST_WORDS = 10
-MOST_REPEATED = 0.2
+MOST_REPEATED_PERCENT = 20
 CONTENT_SHARE = 0.5
 
 #: What the field learns from: labelled documents of each class, and lines of each.
@@ -169,7 +169,7 @@ def measure(text: str, field: LineField) -> tuple:
     repeated = repeated_words(words)
     features, counts = line_features(text)
     share = float(counts @ field.decode(features) / counts.sum()) if len(counts) else 0.0
-    failed = len(words) < LEAST_WORDS or repeated > MOST_REPEATED * len(words)
+    failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
     return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
             lines.total() - len(lines), repeated, share, not failed and share >= CONTENT_SHARE)
 
@@ -179,7 +179,7 @@ def assess(docs: DataFrame, field: LineField, text: str = "text", name: str = "q
 
     The new column ``name`` replaces one of that name and holds the fields of
     MEASURED.  A text of fewer than LEAST_WORDS words, or one of which more
-    than MOST_REPEATED repeats itself, isn't kept, nor is a null or empty one.
+    than MOST_REPEATED_PERCENT repeats itself, isn't kept, nor is a null or empty one.
     """
     def apply(texts: list) -> pa.Array:
         found = zip(*(measure(t or "", field) for t in texts), strict=True)
@@ -195,5 +195,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     q = F.col("quality")
     return assess(docs, field).select(
         "doc_id", *(q[name].alias(name) for name in MEASURED.names[:5]),
-        ((q.n_words < LEAST_WORDS) | (100 * q.n_repeat_words > 100 * MOST_REPEATED * q.n_words)).alias("base_failed"),
+        ((q.n_words < LEAST_WORDS) | (100 * q.n_repeat_words > MOST_REPEATED_PERCENT * q.n_words)).alias("base_failed"),
         q.kept.alias("kept"), q.content_share.alias("content_share"))

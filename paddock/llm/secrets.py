@@ -84,9 +84,9 @@ def _segments(value: str) -> Iterator[tuple[int, int, float]]:
 def guess_cost(value: str) -> float:
     """log10 of the guesses for the cheapest segmentation of ``value``.
 
-    ``best[i]`` is the least cost of the first ``i`` characters.  A character
-    by brute force costs one digit, or two for anything else; every change
-    from one segment to the next costs the choice of its kind.
+    ``best[i]`` is the least cost of the first ``i`` characters.  By brute force
+    a digit takes 10 guesses, a small letter 26 and anything else 52; every
+    other segment also costs the choice of its kind.
     """
     ending: dict[int, list[tuple[int, float]]] = {}
     for start, end, cost in _segments(value):
