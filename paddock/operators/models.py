@@ -63,9 +63,10 @@ def assembler() -> VectorAssembler:
                            outputCol="features")
 
 
-def train_gbt(labelled: DataFrame, encoder) -> PipelineModel:
+def train_gbt(labelled: DataFrame, encoder, rounds: int = GBT_ROUNDS) -> PipelineModel:
     """Boosted trees on the train split, stopping early on the validation split.
 
+    At most ``rounds`` trees are kept; more of them fit larger tables better.
     Learning rate 0.02, at least 50 rows per leaf; the four coded
     categories are nominal inputs (their metadata flows from the encoder
     through the assembler).
@@ -77,7 +78,7 @@ def train_gbt(labelled: DataFrame, encoder) -> PipelineModel:
                                        "_is_valid").persist()
     try:
         gbt = GBTClassifier(
-            featuresCol="features", labelCol="label", maxIter=GBT_ROUNDS, stepSize=GBT_STEP,
+            featuresCol="features", labelCol="label", maxIter=rounds, stepSize=GBT_STEP,
             maxDepth=GBT_DEPTH, minInstancesPerNode=GBT_MIN_LEAF, featureSubsetStrategy="all",
             subsamplingRate=1.0, validationIndicatorCol="_is_valid", validationTol=1e-5,
             lossType="logistic", seed=SEED)
