@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -116,11 +118,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", m.start(), m.end()) for m in ACCESS_KEY.finditer(text)
               if m.end() - m.start() >= ACCESS_KEY_LETTERS]
     found += [("hex", m.start(), m.end()) for m in HEX_RUN.finditer(text)]
-    fixed = found[:]
+    fixed = sorted(s[1:] for s in found)
+    starts, reach = [s[0] for s in fixed], list(accumulate((s[1] for s in fixed), max))
     for match in CONTEXT.finditer(text):
         value = match[1].rstrip("\"'`.,;:!?)]}")
         start, end = match.start(1), match.start(1) + len(value)
-        if (len(value) >= ASSIGNED_LETTERS and looks_generated(value) and all(end <= s or e <= start for _, s, e in fixed)
+        before = bisect_left(starts, end)
+        overlaps = before and reach[before - 1] > start
+        if (len(value) >= ASSIGNED_LETTERS and not overlaps and looks_generated(value)
                 and guess_cost(value) >= SECRET_LOG_GUESSES):
             found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
