@@ -180,7 +180,8 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, runs
     model has no language and answers UNDETERMINED.
     """
     letters = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{RUN_LETTERS}}})"))
-    counted = sampled(labelled, "doc_id", documents, "lang").select("lang", F.explode(letters).alias("run"))
+    chosen = sampled(labelled.select("doc_id", "text", "lang"), "doc_id", documents, "lang")
+    counted = chosen.select("lang", F.explode(letters).alias("run"))
     counted = counted.groupBy("lang", "run").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "run")
     rows = counted.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= runs)

@@ -135,7 +135,8 @@ def learn_penalties(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, f
                           for t in sorted({t for t, _ in seen})] if marked else [])
         return pa.array(found, kind)
 
-    rows = sampled(pages, "page_id", sample).select(F.explode(text_function(lambda: count, kind)("html")).alias("t"))
+    marked = sampled(pages.select("page_id", "html"), "page_id", sample)
+    rows = marked.select(F.explode(text_function(lambda: count, kind)("html")).alias("t"))
     rows = rows.groupBy("t.tag").agg(F.sum("t.inside").alias("inside"), F.sum("t.outside").alias("outside"))
     rows = rows.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000).collect()
     return {r.tag: min(GREATEST_PENALTY, LEAST_PENALTY + max(0.0, math.log((r.outside + 1) / (r.inside + 1))))

@@ -127,24 +127,27 @@ class LineField:
         return losses
 
 
-def learn_lines(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LineField:
-    """Train on rows of (doc_id, text, quality), where quality is 1 for good documents and 0 for bad ones.
-
-    Of each class, the ``documents`` rows of the lowest hashed ids are used,
-    and SAMPLE_LINES lines of each.  All lines of a document carry its label.
-    Rows with a null in any column teach nothing, and without both classes
-    every line counts as content.
+def learn_lines(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LineField:
+    """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) calls good, 1, or bad, 0.
+
+    Of each class, the ``documents`` lowest hashed ids of ``labels`` are looked
+    up, and SAMPLE_LINES lines of each text are used.  All lines of a document
+    carry its label; of texts that share an id the least counts.  Rows with a
+    null in any column teach nothing, and without both classes every line
+    counts as content.
     """
     kind = pa.list_(pa.list_(pa.float64()))
     lines = text_function(lambda: lambda texts: pa.array(
         [line_features(t)[0][:SAMPLE_LINES].tolist() for t in texts], kind), kind)
-    rows = sampled(labelled.where("text IS NOT NULL AND quality IN (0, 1)"), "doc_id", documents, "quality")
+    chosen = sampled(labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id", documents, "quality")
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     rows = rows.select("doc_id", "quality", lines("text").alias("lines")).where(F.size("lines") > 0).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.lines))
+    rows.sort(key=lambda r: (r.doc_id, r.quality))
     field = LineField()
-    labels = np.array([int(r.quality) for r in rows], dtype=np.int64)
-    if len(set(labels.tolist())) == 2:
-        field.fit([np.array(r.lines) for r in rows], labels)
+    targets = np.array([int(r.quality) for r in rows], dtype=np.int64)
+    if len(set(targets.tolist())) == 2:
+        field.fit([np.array(r.lines) for r in rows], targets)
     return field
 
 
@@ -191,7 +194,7 @@ def assess(docs: DataFrame, field: LineField, text: str = "text", name: str = "q
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and the quality verdict of every document; the field learns from the labelled ones."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    field = learn_lines(docs.join(table(spark, base_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    field = learn_lines(docs, table(spark, base_dir, "labels"))
     q = F.col("quality")
     return assess(docs, field).select(
         "doc_id", *(q[name].alias(name) for name in MEASURED.names[:5]),

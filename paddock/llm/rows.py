@@ -103,13 +103,19 @@ def with_row_key(df: DataFrame) -> DataFrame:
 
 
 def sampled(df: DataFrame, key: str, many: int, by: str | None = None) -> DataFrame:
-    """The rows of the ``many`` lowest hashed keys, of each value of ``by`` if given.
+    """A row for each of the ``many`` lowest hashed keys, of each value of ``by`` if given.
 
-    Only keys are ranked, and few of them leave a task, so wide rows are read
-    but not moved.  Rows with a null in either column are left out.
+    Classes are counted first, so only keys that hash low enough for their
+    class's size are ranked: a few times ``many``, however large the input is.
+    Wide rows are read but only chosen ones are moved.  Of rows that share a key
+    and class the least counts, and rows with a null in either are left out.
     """
-    keys = df.select(F.col(key).alias("key"), (F.col(by) if by else F.lit(0)).alias("by")).dropna()
-    order = Window.partitionBy("by").orderBy(F.xxhash64("key"), "key")
-    chosen = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= many).select("key").distinct()
-    rows = df.dropna(subset=[by]) if by else df
-    return rows.join(F.broadcast(chosen), rows[key] == chosen["key"], "left_semi")
+    keys = df.select(F.col(key).alias("__key"), (F.col(by) if by else F.lit(0)).alias("__by")).dropna()
+    sizes = keys.groupBy("__by").agg(F.approx_count_distinct("__key").alias("size"))
+    part = F.xxhash64("__key") / 2.0**64 + 0.5
+    low = keys.join(F.broadcast(sizes), "__by").where(part * F.col("size") < 4 * many + 100).select("__key", "__by").distinct()
+    order = Window.partitionBy("__by").orderBy(F.xxhash64("__key"), "__key")
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= many).drop("place")
+    own = F.col("__by") == (F.col(by) if by else F.lit(0))
+    rows = df.join(F.broadcast(chosen), (F.col(key) == F.col("__key")) & own)
+    return rows.groupBy("__key", "__by").agg(F.min(F.struct(*df.columns)).alias("row")).select("row.*")
