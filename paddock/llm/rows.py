@@ -97,9 +97,14 @@ ROW_KEY = ["__row_a", "__row_b"]
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with the columns of ROW_KEY; only rows that are equal in every column share a key."""
+    """``df`` with the columns of ROW_KEY; only rows that are equal in every column share a key.
+
+    A hash passes over nulls, so each row's null columns are hashed too.
+    """
     a, b = ROW_KEY
-    return df.withColumns({a: F.xxhash64(*df.columns), b: F.xxhash64(F.lit(1), *reversed(df.columns))})
+    nulls = F.concat(*(F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return df.withColumns({a: F.xxhash64(nulls, *columns), b: F.xxhash64(F.lit(1), *reversed(columns), nulls)})
 
 
 def sampled(df: DataFrame, key: str, many: int, by: str | None = None) -> DataFrame:
