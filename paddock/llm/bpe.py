@@ -32,6 +32,9 @@ CACHE_PIECES = 300_000
 #: Leaves of the segment trees that are worked on together; bounds memory only.
 TREE_LEAVES = 1 << 19
 
+#: Once this few trees have pairs left, finishing them one by one is faster.
+FEW_TREES = 16
+
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 NO_PAIR = np.iinfo(np.int64).max
@@ -61,6 +64,8 @@ class BytePairCodec:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64)
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = keys[self.ranks]
+        self.rank_of = dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
+        self.merged_ids = self.merged.tolist()
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.tokens = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()
                        if token not in self.special}
@@ -131,7 +136,9 @@ class BytePairCodec:
         while True:
             best = tree[rows, 1]
             rows, best = rows[best < NO_PAIR], best[best < NO_PAIR]
-            if not rows.size:
+            if rows.size <= FEW_TREES:
+                for row in rows.tolist():
+                    self._finish(symbols[row], after[row], before[row], tree[row], width=width)
                 break
             rank, at = np.divmod(best, width)
             gone = after[rows, at]
@@ -152,6 +159,24 @@ class BytePairCodec:
         ends = 4 * np.cumsum(kept.sum(axis=1))
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def _finish(self, *arrays: np.ndarray, width: int) -> None:
+        """Merge what is left of one piece, in place."""
+        symbols, after, before, tree = map(memoryview, arrays)
+        while tree[1] < NO_PAIR:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            following, previous = after[gone], before[at]
+            symbols[at], symbols[gone] = self.merged_ids[rank], -1
+            after[at], before[following] = following, at
+            tree[width + gone] = NO_PAIR
+            for left, right in ((at, following), (previous, at)):
+                found = self.rank_of.get((symbols[left] << 32) | symbols[right])
+                tree[width + left] = NO_PAIR if found is None else found * width + left
+            for node in (width + gone, width + at, width + previous):
+                while node > 1:
+                    node >>= 1
+                    tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
 
 def read_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> dict:
     """The parsed tokenizer file, from ``folder`` or the one that TOKENIZER_DIR names."""
