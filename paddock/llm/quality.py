@@ -9,6 +9,7 @@ whether a text is kept.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -25,7 +26,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 CONTENT_SHARE = 0.5
 
-#: What the field learns from: labelled documents of each class, and lines of each.
+#: What the field learns from: labelled documents of each class, and neighbouring lines of each.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_LINES = 64
 
@@ -127,22 +128,29 @@ class LineField:
         return losses
 
 
-def learn_lines(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LineField:
+def sample_lines(text: str, many: int) -> list[list[float]]:
+    """Features of ``many`` neighbouring lines; the text's checksum says where in the text they start."""
+    features = line_features(text)[0]
+    start = zlib.crc32(text.encode()) % max(1, len(features) - many + 1)
+    return features[start:start + many].tolist()
+
+
+def learn_lines(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS,
+                lines: int = SAMPLE_LINES) -> LineField:
     """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) calls good, 1, or bad, 0.
 
     Of each class, the ``documents`` lowest hashed ids of ``labels`` are looked
-    up, and SAMPLE_LINES lines of each text are used.  All lines of a document
+    up, and ``lines`` neighbouring lines of each text are used.  All lines of a document
     carry its label; of texts that share an id the least counts.  Rows with a
     null in any column teach nothing, and without both classes every line
     counts as content.
     """
     kind = pa.list_(pa.list_(pa.float64()))
-    lines = text_function(lambda: lambda texts: pa.array(
-        [line_features(t)[0][:SAMPLE_LINES].tolist() for t in texts], kind), kind)
+    sample = text_function(lambda: lambda texts: pa.array([sample_lines(t, lines) for t in texts], kind), kind)
     chosen = sampled(labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id", documents, "quality")
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     rows = rows.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
-    rows = rows.select("doc_id", "quality", lines("text").alias("lines")).where(F.size("lines") > 0).collect()
+    rows = rows.select("doc_id", "quality", sample("text").alias("lines")).where(F.size("lines") > 0).collect()
     rows.sort(key=lambda r: (r.doc_id, r.quality))
     field = LineField()
     targets = np.array([int(r.quality) for r in rows], dtype=np.int64)
