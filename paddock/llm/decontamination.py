@@ -17,13 +17,14 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import table, text_function
+from paddock.llm.rows import ROW_KEY, spark_type, table, text_function, with_row_key
 
 K1, B = 1.2, 0.75
 
@@ -43,7 +44,7 @@ LEAST_ITEM_WORDS = 5
 #: Items, or postings, of a block, for which one greatest weight is kept.
 BLOCK_ITEMS = 8
 
-#: Items in one index; a longer list is searched in several passes, so what is broadcast stays bounded.
+#: Items in one index.  A longer list makes several, each for tasks of its own, so a task's memory stays bounded.
 INDEX_ITEMS = 50_000
 
 #: Words that a task keeps before it starts afresh; bounds memory only.
@@ -223,15 +224,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", name: str
     fewer than LEAST_ITEM_WORDS words, can't leak.  The new column ``name``
     replaces one of that name and is an array of LEAK, empty for a clean, empty
     or null text.  Copies of an item are reported once for each distinct id.
+    Rows keep their order only while one index holds all items.
     """
     spark = docs.sparkSession
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
-    passes = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    indexes = max(1, math.ceil(items.count() / INDEX_ITEMS))
     kind = pa.list_(LEAK)
     columns = []
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
+    for i in range(indexes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == i)
         shared = spark.sparkContext.broadcast(sorted((r.item_id, r.text) for r in part.collect()))
 
         def make(shared=shared):
@@ -246,7 +248,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", name: str
             return apply
 
         columns.append(text_function(make, kind)(F.col(text)))
-    return docs.withColumn(name, F.concat(*columns))
+    if indexes == 1:
+        return docs.withColumn(name, columns[0])
+    keyed = with_row_key(docs)
+    found = reduce(DataFrame.union, (keyed.select(*ROW_KEY, column.alias("__found")) for column in columns))
+    found = found.where(F.size("__found") > 0).groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("__found")).alias("__found"))
+    leaks = F.coalesce("__found", F.array().cast(spark_type(kind)))
+    return keyed.join(found, ROW_KEY, "left").withColumn(name, leaks).drop(*ROW_KEY, "__found")
 
 
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
