@@ -68,16 +68,3 @@ def dataset_dir(spark: SparkSession, base: str, *parts: str) -> str:
     digest = hashlib.sha1(os.path.abspath(base).encode() if "://" not in base
                           else base.encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), "paddock", digest, *parts])
-
-
-def checkpointed(df):
-    """``df`` written once to the session's checkpoint folder and read back.
-
-    Cuts the lineage, so several plans can read the rows without computing
-    them again and a lost executor re-reads them instead.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(spark) + "/rdd")
-    return df.checkpoint()
