@@ -2,8 +2,10 @@
 
 Every word of a page scores positive and every tag negative, the more so the
 more often labelled pages have it outside their article.  One linear scan finds
-the contiguous region with the highest sum.  Menus, adverts, comments and the like
-score nothing and are left out, wherever they stand.
+the contiguous region with the highest sum, which then grows to the whole article
+or container that it lies in, so links, lists and tables don't cut a text short.
+Menus, adverts, comments and the like score nothing and are left out, wherever
+they stand.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +46,9 @@ consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
 popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 
 ARTICLE = {"article", "main"}
+
+#: Elements that hold a text where no article is marked.
+CONTAINERS = {"div", "section", "td", "body"}
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp
 small span strike strong sub sup time tt u var wbr""".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -56,57 +63,105 @@ def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
                for part in re.split(r"[^a-z]+", value.lower()))
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(tag, text, left out, in article) for every tag, or for every text with an empty tag.
+class Element(NamedTuple):
+    """An element by its place in the order of opening tags."""
+
+    number: int
+    tag: str
+    parent: Element | None
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, bool, bool, Element | None]]:
+    """(tag, text, left out, in article, element) for every tag, or for every text with an empty tag.
 
     Unclosed elements end with the one around them, and an article ends
     whatever was left open before it.
     """
     open_elements: list[tuple[str, bool]] = []
-    outside = articles = at = 0
+    outside = articles = at = opened = 0
+    element = None
     for match in TAG.finditer(page):
         if match.start() > at:
-            yield "", page[at:match.start()], outside > 0, articles > 0
+            yield "", page[at:match.start()], outside > 0, articles > 0, element
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
+        closes_outside = match[2] and outside > 0
         if match[2]:
             names = [name for name, _ in open_elements]
             if tag in names:
                 closed = len(names) - 1 - names[::-1].index(tag)
                 outside -= sum(out for _, out in open_elements[closed:])
                 articles -= sum(name in ARTICLE for name, _ in open_elements[closed:])
+                for _ in open_elements[closed:]:
+                    element = element.parent
                 del open_elements[closed:]
         elif tag not in VOID and not match[4].endswith("/"):
             if tag == "body" or tag in ARTICLE and outside:
                 outside, open_elements = 0, [(name, False) for name, _ in open_elements]
             out = _is_outside(tag, match[4], articles > 0)
             open_elements.append((tag, out))
+            element, opened = Element(opened, tag, element), opened + 1
             outside += out
             articles += tag in ARTICLE
-        yield tag, "", outside > 0, articles > 0 and tag not in ARTICLE
+        yield tag, "", outside > 0 or closes_outside, articles > 0 and tag not in ARTICLE, element
     if at < len(page):
-        yield "", page[at:], outside > 0, articles > 0
+        yield "", page[at:], outside > 0, articles > 0, element
+
+
+def whole_region(parts: list[tuple], scores: list[float], start: int, end: int) -> tuple[int, int]:
+    """The region from ``start`` to ``end``, grown to the article or container that it lies in.
+
+    Every article that it touches is taken whole.  Without one that is the
+    innermost container around the region.  A text that stands in the body
+    itself reaches from the first to the last of the body's blocks that the
+    region touches or whose words outweigh their tags.
+    """
+    elements: dict[int, Element] = {}
+    extents: dict[int, list[int]] = {}
+    for i, part in enumerate(parts):
+        if element := part[4]:
+            elements[element.number] = element
+            extents.setdefault(element.number, [i, i + 1])[1] = i + 1
+    for number in sorted(elements, reverse=True):
+        if parent := elements[number].parent:
+            extents[parent.number][1] = max(extents[parent.number][1], extents[number][1])
+    for tag in ("article", "main"):
+        touched = [extents[n] for n, e in elements.items() if e.tag == tag and extents[n][0] < end and extents[n][1] > start]
+        if touched:
+            return min(start, *(t[0] for t in touched)), max(end, *(t[1] for t in touched))
+    around = parts[start][4]
+    while around and (around.tag not in CONTAINERS or extents[around.number][1] < end):
+        around = around.parent
+    first, last = extents[around.number] if around else (0, len(parts))
+    if around and around.tag != "body":
+        return first, last
+    inner = sorted(extents[n] for n, e in elements.items() if e.parent is around and e.tag not in INLINE)
+    edges = sorted({first, last, *(edge for extent in inner for edge in extent)})
+    sums = [0.0, *accumulate(scores)]
+    blocks = [(a, b) for a, b in zip(edges, edges[1:]) if a < end and b > start or sums[b] - sums[a] > 0]
+    return blocks[0][0], blocks[-1][1]
 
 
 def main_text(page: str, penalties: dict[str, float]) -> str:
-    """The blocks of a page's best region, one to a line."""
+    """The blocks of the text around a page's best region, one to a line."""
     parts = list(tokens(page))
     unknown = max(penalties.values(), default=LEAST_PENALTY)
+    scores = [0.0 if left_out else -penalties.get(tag, unknown) if tag else float(len(text.split()))
+              for tag, text, left_out, *_ in parts]
     total = best = 0.0
-    start, region = 0, (0, 0)
-    for i, (tag, text, left_out, _) in enumerate(parts):
-        if tag:
-            total -= penalties.get(tag, unknown)
-        elif not left_out:
-            total += len(text.split())
+    start, region = 0, None
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    if not region:
+        return ""
     blocks = [[]]
-    for tag, text, left_out, _ in parts[slice(*region)]:
+    for tag, text, left_out, *_ in parts[slice(*whole_region(parts, scores, *region))]:
         if tag == "br":
             blocks[-1].append(" ")
         elif tag and tag not in INLINE:
@@ -129,7 +184,7 @@ def learn_penalties(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, f
     def count(texts: list) -> pa.Array:
         found = []
         for page in texts:
-            seen = Counter((tag, inside) for tag, _, _, inside in tokens(page or "") if tag)
+            seen = Counter((tag, inside) for tag, _, _, inside, _ in tokens(page or "") if tag)
             marked = any(inside for _, inside in seen)
             found.append([{"tag": t, "inside": seen[t, True], "outside": seen[t, False]}
                           for t in sorted({t for t, _ in seen})] if marked else [])

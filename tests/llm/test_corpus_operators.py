@@ -110,6 +110,19 @@ def test_main_text_leaves_everything_around_the_article_out(spark):
     assert maintext.learn_penalties(pages.limit(0)) == {}
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div", "body"])
+def test_links_lists_and_tables_do_not_cut_a_text(around):
+    penalties = {"p": 0.02, "h1": 0.02, "div": 8.0, "a": 8.0, "li": 8.0}
+    menu = "<ul>" + "<li><a href='/'>menu</a></li>" * 6 + "</ul>"
+    inner = ("<h1>Title</h1><p>Short start.</p><ul><li><a href='/1'>one</a></li><li><a href='/2'>two</a></li></ul><p>"
+             + "word " * 30 + "<a href='/3'>link</a> tail</p><table><tr><td>cell</td><td>other</td></tr></table>"
+             "<div class='related'><ul>" + "<li><a href='/4'>see also</a></li>" * 5 + "</ul></div><p>The last words.</p>")
+    content = inner if around == "body" else f"<{around}>{inner}</{around}>"
+    page = f"<html><body>{menu}{content}{menu}</body></html>"
+    assert maintext.main_text(page, penalties).split("\n") == [
+        "Title", "Short start.", "one", "two", "word " * 30 + "link tail", "cell", "other", "The last words."]
+
+
 def test_archives_are_found_and_read_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_CAPTURES", 3)
     long = "é" * 60
