@@ -14,8 +14,13 @@ from paddock.llm.rows import stored, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language: null texts and those without a letter."""
+    """Drop documents that have no language: null texts and those without a letter.
+
+    Documents of which none has a usable label teach no language; they are judged by their letters alone.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model, name="__language")
     return found.where(F.col("__language.lang") != language.UNDETERMINED).select(*docs.columns)
 

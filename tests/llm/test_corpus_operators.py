@@ -197,6 +197,14 @@ def test_a_conversation_cut_into_pieces_is_repaired_as_one(spark):
 
 # The pipeline.
 
+@pytest.mark.parametrize("label", [(1, None), (None, "en")])
+def test_documents_without_labels_are_kept(spark, label):
+    texts = ["some words", "中文", None, "", "12 + 3"]
+    docs = spark.createDataFrame([(label[0], t, label[1]) for t in texts], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == ["some words", "中文"]
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     kept = corpus_pipeline.run(spark, odd_dir)
