@@ -61,9 +61,18 @@ def normal_words(text: str) -> list[str]:
     return [w for w in (EDGES.sub("", w) for w in text.lower().split()) if w]
 
 
-def runs(words: list[str]) -> set[tuple]:
-    """Every run of RUN_WORDS words; fewer words are one run."""
-    return set(zip(*(words[i:] for i in range(RUN_WORDS)))) if len(words) >= RUN_WORDS else {tuple(words)} - {()}
+def runs(words: list[str], length: int = RUN_WORDS) -> set[tuple]:
+    """Every run of ``length`` words; fewer words are one run."""
+    return set(zip(*(words[i:] for i in range(length)))) if len(words) >= length else {tuple(words)} - {()}
+
+
+def overlap(part: set[tuple], passage: list[str], own: set[tuple]) -> float:
+    """The share of a question's or answer's runs in a passage, whose runs of RUN_WORDS words are ``own``.
+
+    A part of fewer words is looked for as one run of its own length.
+    """
+    length = len(next(iter(part)))
+    return len(part & (own if length == RUN_WORDS else runs(passage, length))) / len(part)
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -208,8 +217,8 @@ class ItemIndex:
                 own, there = runs(passage), set(passage)
             for item in hits:
                 score = sum(share for w, share in self.shares[item].items() if w in there)
-                question = len(self.questions[item] & own) / len(self.questions[item])
-                answer = len(self.answers[item] & own) / len(self.answers[item])
+                question = overlap(self.questions[item], passage, own)
+                answer = overlap(self.answers[item], passage, own)
                 enough = score >= LEAST_SCORE and min(question, answer) >= LEAST_OVERLAP
                 if enough and score > best.get(item, {"score": 0})["score"]:
                     best[item] = {"item": self.names[item], "score": min(1.0, score), "question_overlap": question,
