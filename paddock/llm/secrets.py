@@ -30,9 +30,10 @@ ACCESS_KEY_LETTERS = 20
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 #: A credential word, at most three short words or signs between, and a value without spaces.
+#: The value is only looked at, since it may be the next credential word.
 CONTEXT = re.compile(
     r"""(?<![A-Za-z])(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|credentials?|bearer|auth)(?![A-Za-z])"""
-    r"""["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?([!-~]{6,})""",
+    r"""(?=["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?([!-~]{6,}))""",
     re.IGNORECASE | re.ASCII)
 
 #: Values that take at least this many guesses, as a power of ten, count as secrets.
@@ -120,14 +121,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", m.start(), m.end()) for m in HEX_RUN.finditer(text)]
     fixed = sorted(s[1:] for s in found)
     starts, reach = [s[0] for s in fixed], list(accumulate((s[1] for s in fixed), max))
+    guessed = 0
     for match in CONTEXT.finditer(text):
         value = match[1].rstrip("\"'`.,;:!?)]}")
         start, end = match.start(1), match.start(1) + len(value)
         before = bisect_left(starts, end)
-        overlaps = before and reach[before - 1] > start
+        overlaps = start < guessed or before and reach[before - 1] > start
         if (len(value) >= ASSIGNED_LETTERS and not overlaps and looks_generated(value)
                 and guess_cost(value) >= SECRET_LOG_GUESSES):
             found.append(("guess", start, end))
+            guessed = end
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
