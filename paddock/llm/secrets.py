@@ -4,6 +4,7 @@ Fixed patterns find assignments, cloud access keys and long hexadecimal runs.
 Values that follow a credential word in any other form are judged by what an
 attacker would need to guess them: dynamic programming finds the cheapest way
 to build the value from words, dates, repeats, keyboard walks and brute force.
+The words are those of the scanned documents themselves, ranked by how many hold them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import struct_array, table, text_function
+from paddock.llm.rows import stored, struct_array, table, text_function
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -31,10 +32,19 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 #: A credential word, at most three short words or signs between, and a value without spaces.
 #: The value is only looked at, since it may be the next credential word.
-CONTEXT = re.compile(
-    r"""(?<![A-Za-z])(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|credentials?|bearer|auth)(?![A-Za-z])"""
-    r"""(?=["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?([!-~]{6,}))""",
-    re.IGNORECASE | re.ASCII)
+LETTER = "A-Za-zÀ-ɏ"
+CREDENTIAL = (rf"(?<![{LETTER}])(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|credentials?|bearer|auth)"
+              rf"(?![{LETTER}])")
+BETWEEN = r"""["']?\x20?(?:(?:is|was|key|to|of)\x20|[:=>]{1,2}\x20?){0,3}["'`]?"""
+VALUE = "[!-~À-ɏ]{6,}"
+CONTEXT = re.compile(f"{CREDENTIAL}(?={BETWEEN}({VALUE}))", re.IGNORECASE | re.ASCII)
+
+#: Words as they stand in prose, in small letters or with a capital first.
+PLAIN_WORD = rf"(?<![{LETTER}0-9])[A-ZÀ-Þ]?[a-zß-ɏ]{{2,29}}(?![{LETTER}0-9])"
+WORD_LETTERS = 30
+
+#: Words learned from documents, the most frequent ones; bounds what is sent to every task to a few megabytes.
+LEARNED_WORDS = 100_000
 
 #: Values that take at least this many guesses, as a power of ten, count as secrets.
 SECRET_LOG_GUESSES = 9.0
@@ -43,8 +53,25 @@ SECRET_LOG_GUESSES = 9.0
 COMMON_WORDS = """password admin welcome login letmein qwerty dragon monkey master shadow secret user test guest
 root default changeme hello love sunshine princess football baseball summer winter spring autumn
 the and for with this that from your not here example token key value string null none true false
-dev prod server service account access public private""".split()
-WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+dev prod server service account access public private
+have will can all one has was were been are but they she his her their what which when where who how why
+about into over after before between under again then than there these those some any each every other more
+most many much such only also very just even still never always often sometimes usually required optional
+important necessary possible available different special general common certain known unknown hidden safe
+secure strong weak correct wrong invalid expired missing stored shared changed updated created removed deleted
+encrypted protected generated provided used using needed given sent received returned called based
+people person man woman child children family friend friends world country city house home school work
+business company government system program question answer problem result reason number name place point part
+group story history information message email address phone website internet computer network database
+application security authentication authorization authenticated authorized management manager protection
+policy policies reset recovery verification request response header headers parameter parameters field fields
+string strings variable configuration settings setting option options file files folder document documents
+ingredient ingredients recipe weapon agent agents society meeting garden police ballot mission
+should would could might must shall because while during without within against through however therefore
+between together something anything nothing everything someone anyone everyone
+morning evening night today tomorrow yesterday monday tuesday wednesday thursday friday saturday sunday
+january february march april may june july august september october november december""".split()
+WORD_RANK = {word: rank for rank, word in reversed([*enumerate(COMMON_WORDS, 1)])}
 
 #: Rows of a keyboard; a walk follows one of them in either direction.
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -59,14 +86,14 @@ FOUND = pa.struct([
 ])
 
 
-def _segments(value: str) -> Iterator[tuple[int, int, float]]:
+def _segments(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, float]]:
     """Start, end and log10 of the guesses for every span that a guesser would not try by brute force."""
     lower = value.lower()
     plain = lower.translate(LOOKALIKES)
     for start in range(len(value)):
-        for end in range(start + 3, min(len(value), start + 12) + 1):
+        for end in range(start + 3, min(len(value), start + WORD_LETTERS) + 1):
             for text, more in ((lower, 0.0), (plain, 0.6)):
-                if (rank := WORD_RANK.get(text[start:end])) is not None:
+                if (rank := ranks.get(text[start:end])) is not None:
                     yield start, end, math.log10(rank) + more + (0.3 if value[start:end] != text[start:end] else 0)
                     break
         if match := DATE.match(value, start):
@@ -80,11 +107,11 @@ def _segments(value: str) -> Iterator[tuple[int, int, float]]:
     for match in re.finditer(r"(.{1,20}?)\1+", value):
         unit = len(match[1])
         if match.end() - match.start() >= 3:
-            cost = guess_cost(match[1]) if unit < len(value) else 2.0 * unit
+            cost = guess_cost(match[1], ranks) if unit < len(value) else 2.0 * unit
             yield match.start(), match.end(), cost + math.log10((match.end() - match.start()) / unit)
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = WORD_RANK) -> float:
     """log10 of the guesses for the cheapest segmentation of ``value``.
 
     ``best[i]`` is the least cost of the first ``i`` characters.  By brute force
@@ -92,7 +119,7 @@ def guess_cost(value: str) -> float:
     other segment also costs the choice of its kind.
     """
     ending: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in _segments(value):
+    for start, end, cost in _segments(value, ranks):
         ending.setdefault(end, []).append((start, cost))
     best = [0.0]
     for end in range(1, len(value) + 1):
@@ -102,14 +129,24 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def looks_generated(value: str) -> bool:
-    """True if a value holds a digit, or letters of both cases beside a sign; words and names don't."""
-    if not value.isalpha() and any(map(str.isdigit, value)):
-        return True
-    return any(map(str.islower, value)) and any(map(str.isupper, value[1:])) and not value.isalnum()
-
+def learn_words(docs: DataFrame, text: str = "text", many: int = LEARNED_WORDS) -> dict[str, int]:
+    """Ranks of COMMON_WORDS and of at most ``many`` words that most documents hold.
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+    Words that equally many documents hold are taken all or none, so only chosen ones reach the driver.
+    Values behind credential words don't count, so a secret can't make itself a word.
+    """
+    prose = F.regexp_replace(F.col(text), f"(?i)(?:{CREDENTIAL}{BETWEEN}){{1,8}}{VALUE}", " ")
+    words = F.array_distinct(F.regexp_extract_all(prose, F.lit(PLAIN_WORD), F.lit(0)))
+    counts = docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
+    counts = stored(counts, "word-counts")
+    levels = sorted(map(tuple, counts.groupBy("count").agg(F.count("word")).collect()), reverse=True)
+    taken = [level for (level, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= many]
+    rows = counts.where(F.col("count") >= taken[-1]).collect() if taken else []
+    ranks = {word: rank for rank, (_, word) in enumerate(sorted((-r["count"], r.word) for r in rows), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANK.items()}
+
+
+def find_secrets(text: str, ranks: dict[str, int] = WORD_RANK) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and then kind.
 
     ``guess`` spans come on top of the fixed patterns, and only where a value
@@ -127,8 +164,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         start, end = match.start(1), match.start(1) + len(value)
         before = bisect_left(starts, end)
         overlaps = start < guessed or before and reach[before - 1] > start
-        if (len(value) >= ASSIGNED_LETTERS and not overlaps and looks_generated(value)
-                and guess_cost(value) >= SECRET_LOG_GUESSES):
+        if len(value) >= ASSIGNED_LETTERS and not overlaps and guess_cost(value, ranks) >= SECRET_LOG_GUESSES:
             found.append(("guess", start, end))
             guessed = end
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -140,8 +176,10 @@ def scan(docs: DataFrame, text: str = "text", name: str = "secrets") -> DataFram
     The new column ``name`` replaces one of that name and holds the parallel
     arrays ``kinds``, ``starts`` and ``ends``, empty for a null or empty text.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text))
+
     def apply(texts: list) -> pa.Array:
-        found = [find_secrets(t) if t else [] for t in texts]
+        found = [find_secrets(t, ranks.value) if t else [] for t in texts]
         return struct_array(FOUND, {"kinds": [[x[0] for x in f] for f in found],
                                     "starts": [[x[1] for x in f] for f in found],
                                     "ends": [[x[2] for x in f] for f in found]})
@@ -151,15 +189,17 @@ def scan(docs: DataFrame, text: str = "text", name: str = "secrets") -> DataFram
 
 def redact(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping ones by a single mask."""
+    ranks = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text))
+
     def apply(texts: list) -> pa.Array:
-        return pa.array([t and mask_secrets(t, mask) for t in texts], pa.string())
+        return pa.array([t and mask_secrets(t, mask, ranks.value) for t in texts], pa.string())
 
     return docs.withColumn(text, text_function(lambda: apply, pa.string())(F.col(text)))
 
 
-def mask_secrets(text: str, mask: str) -> str:
+def mask_secrets(text: str, mask: str, ranks: dict[str, int] = WORD_RANK) -> str:
     parts, at = [], 0
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, ranks):
         if start >= at:
             parts += [text[at:start], mask]
         at = max(at, end)
