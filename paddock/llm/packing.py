@@ -11,6 +11,8 @@ If a window then holds more than a sequence can, the number of windows rises.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heapreplace
 from typing import NamedTuple
@@ -43,10 +45,14 @@ LEAST_BUNDLE = 64
 #: Pieces for each window beyond which a further window is better than shorter pieces.
 MOST_ITEMS = 32
 
-#: Encoded words that a task keeps before it starts afresh; bounds memory only.
+#: Encoded words that a Python worker keeps before it starts afresh; bounds memory only.
 CACHE_WORDS = 1_000_000
 LONGEST_KEPT = 100
 
+#: Signs that are cut off the ends of words, and what must stand before them.
+SIGNS = ".,;:!?"
+LETTERS_AND_DIGITS = frozenset(string.ascii_letters + string.digits)
+
 #: Texts that are encoded at a time.
 TEXTS = 256
 
@@ -60,26 +66,46 @@ class Piece(NamedTuple):
 
 
 class WordIds:
-    """Encodes texts, each distinct word once: no token spans a blank or a line feed."""
+    """Encodes texts, each distinct word once: no token spans a blank or a line feed.
+
+    Encoded words are kept in ``ids``, so a Python worker that passes the same
+    dictionary to all of its tasks encodes few words in the later ones.
+    """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-        self.ids: dict[str, bytes] = {}
+    def __init__(self, tokenizer, ids: dict[str, bytes]):
+        self.tokenizer, self.ids = tokenizer, ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, 4 bytes each with the lowest first."""
         if len(self.ids) > CACHE_WORDS:
-            self.ids = {}
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self.ids.clear()
+        split = [self.lowered(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*split).difference(self.ids)
+        # Signs after a letter or digit are tokens of their own, so such a word is encoded without them.
+        cut = {word: stem for word in new if (stem := word.rstrip(SIGNS)) != word and stem[-1:] in LETTERS_AND_DIGITS}
+        parts = new.difference(cut).union(cut.values(), (word[len(stem):] for word, stem in cut.items()))
+        parts = parts.difference(self.ids)
+        # Plain small letters pass the tokenizer's first steps unchanged and as one piece.
+        plain = {part for part in parts if part.isascii() and part.isalpha() and part.islower()}
+        tokenize = self.tokenizer.model.tokenize
+        for part in plain:
+            self.ids[part] = array("I", [token.id for token in tokenize(part)]).tobytes()
+        others = list(parts - plain)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.ids[part] = array("I", found.ids).tobytes()
+        for word, stem in cut.items():
+            self.ids[word] = self.ids[stem] + self.ids[word[len(stem):]]
         out = [b"".join(map(self.ids.__getitem__, words)) for words in split]
-        for word in new:
+        for word in new.union(parts):
             if len(word) > LONGEST_KEPT:
                 del self.ids[word]
         return out
 
+    @staticmethod
+    def lowered(text: str) -> str:
+        """Plain text in lower case, as the tokenizer reads it, so that fewer words differ."""
+        return text.lower() if text.isascii() and "<|" not in text else text
+
 
 def deal(sizes: list[int], windows: int) -> tuple[np.ndarray, np.ndarray]:
     """The window of each item, and the windows' totals, by multiway differencing."""
@@ -167,8 +193,11 @@ def pack(lengths: list[int]) -> Iterator[list[Piece]]:
         window, totals = deal([sum(piece.length for piece in item) for item in items], many)
         if totals.max() <= WINDOW:
             break
-        if many < windows + windows // 64:
-            many += 1
+        # As many windows as leave room for what the fullest one has above the mean.
+        excess = int(totals.max()) - sum(totals) // many
+        wanted = int(-(-sum(totals) // max(1, WINDOW - excess)))
+        if many < wanted <= windows + windows // 64:
+            many = wanted
         elif longest > ROOM and len(items) < MOST_ITEMS * (windows + 16):
             longest, many = longest // 2, windows
         else:
@@ -188,14 +217,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
     ``sequence_id``, the piece's ``offset`` there, and its ids in ``tokens``, 4 bytes each
     with the lowest first.  Repeated rows are packed as often as they occur.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker reads a broadcast value once and keeps it for all of its tasks, the encoded words with it.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     schema = PACKED.format(key=docs.schema[key].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        words, end = WordIds(Tokenizer.from_str(shared.value)), np.array([END_ID], "<u4").tobytes()
+        text_of_tokenizer, encoded = shared.value
+        words, end = WordIds(Tokenizer.from_str(text_of_tokenizer), encoded), np.array([END_ID], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         keys, tokens, held = [], [], 0
 
