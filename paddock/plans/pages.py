@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from paddock.operators import extract as X
 from paddock.session import dataset_dir
 from paddock.sources import pages as P
-from paddock.sources.store import committed, keyed_upsert, working_table, write_table
+from paddock.sources.store import keyed_upsert, working_table, write_table
 from paddock.sources.tables import HISTORY_COLUMNS, RESULT_COLUMNS, read_table
+from paddock.sources.versions import append_rows, current_table
 
 
 # Session setting for the number of tasks that stored pages are dealt out to.
@@ -193,8 +194,9 @@ def keyed_upsert_results(spark: SparkSession, base: str, skip: bool = True) -> D
     path = dataset_dir(spark, base, "store", "race_results_skip" if skip else "race_results_replace")
     columns = ["race_id", "horse_id", "jockey_id"] + RESULT_COLUMNS
     year = F.substring("race_id", 1, 4).try_cast("int").alias("year")
-    if not committed(spark, path):
-        write_table(read_table(spark, base, "race_results").select(*columns, year), path, ["year"])
+    start = read_table(spark, base, "race_results").select(*columns, year)
+    if current_table(spark, path, start.schema) is None:
+        append_rows(start, path, ["year"])
     incoming = extract_results(spark, base).select(*columns, year)
     stored = keyed_upsert(spark, incoming, path, ["race_id"], skip=skip, partition_by=["year"])
     return stored.select(*columns)
@@ -212,8 +214,9 @@ def keyed_upsert_history(spark: SparkSession, base: str) -> DataFrame:
     path = dataset_dir(spark, base, "store", "horse_history")
     columns = ["horse_id", "source_pos"] + HISTORY_COLUMNS
     born = F.substring("horse_id", 1, 4).alias("born")
-    if not committed(spark, path):
-        write_table(read_table(spark, base, "horse_history").select(*columns, born), path, ["born"])
+    start = read_table(spark, base, "horse_history").select(*columns, born)
+    if current_table(spark, path, start.schema) is None:
+        append_rows(start, path, ["born"])
     elements = walked(newest_pages(stored_pages(spark, base, ["horse"])), X.TAGS_FOR["horse"], "horse-latest")
     keys = X.history_tables(elements).select(F.col("page_key").alias("horse_id")).distinct().select(
         "horse_id", born)

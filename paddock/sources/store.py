@@ -1,23 +1,24 @@
-"""Stored tables: snapshots and keyed upserts over plain Parquet.
-
-Plain Parquet has no transactions, so a rewrite is staged: the new
-contents are written to a fresh staging folder first, and only then
-copied over the live table.  The live table is never overwritten while
-a plan is still reading it.  A table counts as present only when its
-``_SUCCESS`` marker exists, so a crashed write is rebuilt rather than
-read half-written.
+"""Stored tables: snapshots, working tables and keyed upserts.
+
+A snapshot is plain Parquet that is written once.  It counts as present only
+when its ``_SUCCESS`` marker exists, so a crashed write is rebuilt rather than
+read half-written.  Tables that change by upserts are kept in versions, so a
+crash leaves the version before.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.session import work_dir
+from paddock.sources.versions import append_rows, current_table, replace_rows
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -48,11 +49,6 @@ def working_table(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _remove_stage(spark: SparkSession, stage: str) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def snapshot_table(spark: SparkSession, build: Callable[[], DataFrame], path: str,
                    refresh: bool = False, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``build()`` at ``path`` once; later calls read the stored copy.
@@ -66,35 +62,10 @@ def snapshot_table(spark: SparkSession, build: Callable[[], DataFrame], path: st
     return spark.read.parquet(path)
 
 
-def staged_replace(spark: SparkSession, new_contents: DataFrame, path: str,
-                   partition_by: list[str] | None = None, dynamic: bool = True) -> DataFrame:
-    """Replace the table at ``path`` with ``new_contents`` via a staging copy.
-
-    ``new_contents`` may read the table at ``path``: it is first written
-    to a fresh staging folder beside the table, and the live table is
-    then rewritten from the staged files.  With ``partition_by`` and
-    ``dynamic`` only the partitions present in the staged rows are
-    rewritten (dynamic partition overwrite); otherwise the whole table is.  The
-    staging copy is removed once the table is complete.
-    """
-    stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
-    write_table(new_contents, stage, partition_by)
-    staged = spark.read.schema(new_contents.schema).parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode",
-                       "dynamic" if partition_by and dynamic else "static")
-        write_table(staged, path, partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _remove_stage(spark, stage)
-    return spark.read.schema(new_contents.schema).parquet(path)
-
-
 def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
                  skip: bool = True, partition_by: list[str] | None = None,
                  keys: DataFrame | None = None) -> DataFrame:
-    """Merge ``incoming`` rows into the stored table at ``path`` by ``key``.
+    """Merge ``incoming`` rows into the versioned table at ``path`` by ``key``.
 
     With ``skip`` keys already stored keep their rows and only new keys
     are appended (``left_anti`` then append, no rewrite).  Without it,
@@ -103,41 +74,33 @@ def keyed_upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[
     rewritten.  ``keys`` names the replaced keys when some of them have
     no incoming rows (their stored rows are then only removed); it must
     carry the ``partition_by`` columns too.  Running the same upsert twice
-    leaves the table as after the first run.
+    leaves the table as after the first run, and one that is broken off
+    leaves it as it was.
     """
-    # A table without rows has no file that a schema could be read from.
-    reader = spark.read.schema(incoming.schema)
     incoming = incoming.persist()
     try:
-        if not committed(spark, path):
-            write_table(incoming, path, partition_by)
-            return reader.parquet(path)
-        stored = reader.parquet(path)
+        stored = current_table(spark, path, incoming.schema)
+        if stored is None:
+            return append_rows(incoming, path, partition_by)
         part_cols = list(partition_by or [])
         if keys is None:
             keys = incoming.select(*key, *[c for c in part_cols if c not in key]).distinct()
         if skip:
             fresh = incoming.join(stored.select(*key).distinct(), key, "left_anti")
-            write_table(fresh.select(*stored.columns), path, partition_by, mode="append")
-            return reader.parquet(path)
-        if partition_by:
-            touched = keys.select(*partition_by).distinct()
-            scope = stored.join(touched, partition_by, "left_semi")
-        else:
-            scope = stored
-        key_set = keys.select(*key).distinct()
-        merged = scope.join(key_set, key, "left_anti").unionByName(incoming.select(*stored.columns))
-        if partition_by:
-            emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
-            if emptied.limit(1).count() > 0:
-                # A partition loses every row; dynamic overwrite cannot empty it,
-                # so the whole table is rewritten instead.
-                whole = stored.join(key_set, key, "left_anti").unionByName(incoming.select(*stored.columns))
-                return staged_replace(spark, whole, path, partition_by, dynamic=False)
-        return staged_replace(spark, merged, path, partition_by)
+            return append_rows(fresh.select(*stored.columns), path, partition_by)
+        touched = keys.select(*part_cols).distinct() if part_cols else None
+        scope = in_partitions(stored, touched) if part_cols else stored
+        merged = scope.join(keys.select(*key).distinct(), key, "left_anti").unionByName(incoming.select(*stored.columns))
+        return replace_rows(merged, path, partition_by, touched)
     finally:
         incoming.unpersist()
 
 
+def in_partitions(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of ``stored`` in the partitions whose values ``touched`` lists; null is a value too."""
+    return stored.alias("s").join(touched.alias("t"), reduce(
+        and_, (F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in touched.columns)), "left_semi")
+
+
 def with_year_from_race_id(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.substring("race_id", 1, 4).try_cast("int"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paddock.plans import pages as J
 from paddock.session import dataset_dir
 from paddock.sources.tables import read_table
+from paddock.sources.versions import current_table
 
 
 def _summary(df) -> dict[str, tuple[int, int]]:
@@ -23,12 +24,18 @@ def test_repeated_batch_changes_no_stored_table(spark, tiny_dir, tmp_path):
     assert sorted(first) == ["horse_history", "payouts", "pedigree", "race_info", "race_results"]
     assert all(stored >= 0 and batch >= 0 for batch, stored in first.values())
     assert first["horse_history"][1] > 0 and first["pedigree"][1] > 0
-    stored_first = {t: spark.read.parquet(dataset_dir(spark, base, "ingest", t)).collect() for t in first}
+
+    def stored(table):
+        folder = dataset_dir(spark, base, "ingest", table)
+        schema = spark.read.parquet(f"{folder}/data").drop("written").schema
+        return current_table(spark, folder, schema)
+
+    stored_first = {t: stored(t).collect() for t in first}
 
     second = _summary(J.ingest_crawl_batch(spark, base))
     assert {t: s for t, (_, s) in second.items()} == {t: s for t, (_, s) in first.items()}
     for t, rows in stored_first.items():
-        again = spark.read.parquet(dataset_dir(spark, base, "ingest", t))
+        again = stored(t)
         before = spark.createDataFrame(rows, again.schema) if rows else again.limit(0)
         assert again.exceptAll(before).count() == 0 and before.exceptAll(again).count() == 0
 

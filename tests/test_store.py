@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import cleaning
 from paddock.session import dataset_dir
+from paddock.sources import versions
+from paddock.sources.store import keyed_upsert
 from paddock.sources.tables import read_table
 
 
@@ -69,3 +72,51 @@ def test_snapshot_prefixes_are_separate_tables(spark, tiny_dir, tmp_path):
     assert sorted(a) == ["a_history", "a_info", "a_results"]
     assert sorted(b) == ["b_history", "b_info", "b_results"]
     assert sorted(a.values()) == sorted(b.values())
+
+
+def _rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_versions_append_replace_and_empty_partitions(spark, tmp_path):
+    path = str(tmp_path / "a+b c" / "table")
+    schema = "id int, part string"
+    make = lambda *rows: spark.createDataFrame(rows, schema)
+    kind = make().schema
+    assert versions.current_table(spark, path, kind) is None and versions.superseded(spark, path) == []
+    versions.append_rows(make((1, "a/b"), (2, "50% +1"), (3, None)), path, ["part"])
+    now = versions.append_rows(make((4, "a/b")), path, ["part"])
+    assert _rows(now) == [(1, "a/b"), (2, "50% +1"), (3, None), (4, "a/b")]
+    touched = make((0, "a/b"), (0, None)).select("part")
+    now = versions.replace_rows(make((5, "a/b")), path, ["part"], touched)
+    assert _rows(now) == [(2, "50% +1"), (5, "a/b")]
+    assert len(versions.superseded(spark, path)) == 3
+    assert _rows(versions.replace_rows(now.where("id = 5"), path)) == [(5, "a/b")]
+    assert _rows(versions.replace_rows(make(), path)) == []
+    assert _rows(versions.append_rows(make((6, "x")), path)) == [(6, "x")]
+
+
+@pytest.mark.parametrize("skip", [True, False])
+@pytest.mark.parametrize("step", ["_write_data", "_write_commit"])
+@pytest.mark.parametrize("after", [True, False])
+def test_upsert_broken_off_at_any_step_leaves_a_whole_table(spark, tmp_path, monkeypatch, skip, step, after):
+    path, schema = str(tmp_path / "table"), "id int, value string, part int"
+    old = spark.createDataFrame([(1, "old", 1), (2, "old", 1), (3, "old", 2)], schema)
+    new = spark.createDataFrame([(1, "new", 1), (4, "new", 3)], schema)
+    upsert = lambda rows: keyed_upsert(spark, rows, path, ["id"], skip=skip, partition_by=["part"])
+    before = _rows(upsert(old))
+    want = sorted([(1, "old" if skip else "new", 1), (2, "old", 1), (3, "old", 2), (4, "new", 3)], key=str)
+    real = getattr(versions, step)
+
+    def broken(*args):
+        if after:
+            real(*args)
+        raise OSError("stopped here")
+
+    monkeypatch.setattr(versions, step, broken)
+    with pytest.raises(OSError):
+        upsert(new)
+    monkeypatch.undo()
+    committed = after and step == "_write_commit"
+    assert _rows(versions.current_table(spark, path, old.schema)) == (want if committed else before)
+    assert _rows(upsert(new)) == want

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -61,29 +62,63 @@ def _due_batch(spark, small_dir):
     return due.select(*S.DUE_COLUMNS).distinct()
 
 
-def _run_due_stream(spark, small_dir, newest_first):
+def _tables(spark, small_dir, newest_first):
     root = _scratch(spark, "due")
-    source = _snapshot_files(spark, small_dir, root, newest_first)
-    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    schedule = read_table(spark, small_dir, "race_schedule")
-    S.due_cards_stream(spark, source, schedule, out, ckpt).awaitTermination()
-    return spark.read.schema(S.DUE_SCHEMA).parquet(out).select(*S.DUE_COLUMNS), (source, schedule, out, ckpt)
+    return _snapshot_files(spark, small_dir, root, newest_first), read_table(spark, small_dir, "race_schedule"), root
 
 
 def test_due_cards_stream_equals_batch_in_either_arrival_order(spark, small_dir):
     want = _due_batch(spark, small_dir)
     assert want.count() > 0
     for newest_first in (False, True):
-        got, _ = _run_due_stream(spark, small_dir, newest_first)
+        source, schedule, root = _tables(spark, small_dir, newest_first)
+        got = S.replay_due_cards(spark, source, schedule, root, files_per_batch=1)
         assert _same(got, want), f"newest_first={newest_first}"
 
 
 def test_due_cards_restart_from_checkpoint_changes_nothing(spark, small_dir):
-    got, (source, schedule, out, ckpt) = _run_due_stream(spark, small_dir, True)
-    before = spark.createDataFrame(got.collect(), got.schema)
-    S.due_cards_stream(spark, source, schedule, out, ckpt).awaitTermination()
-    after = spark.read.schema(S.DUE_SCHEMA).parquet(out).select(*S.DUE_COLUMNS)
-    assert _same(after, before)
+    source, schedule, root = _tables(spark, small_dir, True)
+    before = S.replay_due_cards(spark, source, schedule, root)
+    before = spark.createDataFrame(before.collect(), before.schema)
+    assert _same(S.replay_due_cards(spark, source, schedule, root), before)
+
+
+def test_a_live_stream_emits_a_card_once_its_race_has_started(spark):
+    """Captures and races made up here: each card appears with a later race's card or with the clock."""
+    root = _scratch(spark, "live")
+    out, clock, source = (os.path.join(root, name) for name in ("out", "clock", "in"))
+    schedule = spark.createDataFrame([(f"r{i}", "20240106", "u", f"1{i}:00") for i in range(4)],
+                                     "race_id string, list_date string, url string, time_text string")
+
+    def capture(race, time, horses="ab"):
+        rows = [(f"r{race}", datetime.fromisoformat(f"2024-01-06 {time}"), h, h, "j", "1.0") for h in horses]
+        spark.createDataFrame(rows, "race_id string, captured_at timestamp_ntz, horse_id string, horse_no string, "
+                              "jockey_id string, odds string").coalesce(1).write.mode("append").parquet(source)
+
+    def tick(time):
+        S.set_clock(spark, clock, spark.createDataFrame([(datetime.fromisoformat(time),)], "at timestamp_ntz"))
+
+    def emitted():
+        query = S.due_cards_stream(spark, source, schedule, out, os.path.join(root, "ckpt"), clock,
+                                   trigger={"processingTime": "0 seconds"})
+        query.processAllAvailable()
+        query.stop()
+        rows = spark.read.schema(S.DUE_SCHEMA).parquet(out).collect()
+        return sorted((r.race_id, r.captured_at.strftime("%H:%M"), r.horse_id) for r in rows)
+
+    tick("1970-01-01")
+    capture(0, "09:58")
+    capture(0, "09:57", "a")
+    capture(0, "09:50")
+    assert emitted() == []
+    capture(0, "09:57", "ba")  # the rest of the earliest due capture, and one runner again
+    capture(1, "10:59")
+    first = [("r0", "09:57", "a"), ("r0", "09:57", "b")]
+    assert emitted() == first
+    capture(0, "09:58", "c")  # too late to count
+    assert emitted() == first
+    tick("2024-01-06 11:30")
+    assert emitted() == first + [("r1", "10:59", "a"), ("r1", "10:59", "b")]
 
 
 def test_registered_due_cards_job_equals_batch(spark, small_dir):
@@ -99,7 +134,7 @@ def test_outbox_has_one_message_per_due_race_after_restart(spark, small_dir):
     S.outbox_stream(spark, source, *args, out, ckpt).awaitTermination()
     # A second run over the same files with a fresh checkpoint replays every batch.
     S.outbox_stream(spark, source, *args, out, ckpt + "-replay").awaitTermination()
-    outbox = spark.read.schema(S.OUTBOX_SCHEMA).parquet(out)
+    outbox = S.outbox(spark, out)
     due_races = _due_batch(spark, small_dir).select("race_id").distinct()
     assert outbox.count() == outbox.select("race_id").distinct().count() == due_races.count()
     assert _same(outbox.select("race_id"), due_races)
@@ -127,6 +162,6 @@ def test_messages_do_not_depend_on_how_cards_arrive(spark, small_dir):
             os.utime(os.path.join(source, f"cards-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
         out = os.path.join(root, "out")
         S.outbox_stream(spark, source, *args, out, os.path.join(root, "ckpt"), files_per_batch=1).awaitTermination()
-        rows = spark.read.schema(S.OUTBOX_SCHEMA).parquet(out).collect()
+        rows = S.outbox(spark, out).collect()
         messages.append(sorted((r.race_id, r.due_at, r.text) for r in rows))
     assert messages[0] and messages[0] == messages[1] == messages[2]
