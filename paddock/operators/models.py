@@ -63,6 +63,12 @@ def assembler() -> VectorAssembler:
                            outputCol="features")
 
 
+def inputs_of(rows: DataFrame, encoder) -> DataFrame:
+    """``rows`` with their 24 inputs, coded and without nulls, as an array in ``features``."""
+    found = PipelineModel(stages=[encoder, sentinel_fill(), assembler()]).transform(rows)
+    return found.select(*rows.columns, vector_to_array("features").alias("features"))
+
+
 def train_gbt(labelled: DataFrame, encoder, rounds: int = GBT_ROUNDS) -> PipelineModel:
     """Boosted trees on the train split, stopping early on the validation split.
 

@@ -1,9 +1,10 @@
 """Model jobs: category codes, training, scoring, evaluation and persistence.
 
-Models are stored per dataset under ``models/<name>``: the category
-encoder, the boosted-tree pipeline and the network pipeline.  The
+Models are stored per dataset and training set under ``models/<name>``: the
+category encoder, the boosted-tree pipeline and the network pipeline.  The
 training jobs always fit and overwrite; every other job loads the stored
-models, fitting them first only when none are stored.
+models, fitting them first only when none are stored for the training set as
+it stands.
 """
 
 from __future__ import annotations
@@ -13,18 +14,26 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators import metrics
+from paddock.operators import boosting, metrics, network
 from paddock.operators import models as M
 from paddock.plans.features import TRAINING_SET_SQL, labelled_rows
 from paddock.session import dataset_dir
 from paddock.sources.store import committed, write_table
 from paddock.sources.tables import CATEGORIES, FEATURES
+from paddock.sources.versions import append_rows, current_table
 
 MODEL_NAME = "top3"
 
 
+def training_digest(spark: SparkSession, base: str) -> str:
+    """Names the training set by its rows, so a model is never used for one that was rebuilt with others."""
+    rows = labelled_rows(spark, base)
+    found = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("sum")).first()
+    return f"{found.n}-{found.sum or 0}"
+
+
 def _path(spark: SparkSession, base: str, name: str, part: str) -> str:
-    return dataset_dir(spark, base, "models", name, part)
+    return dataset_dir(spark, base, "models", name, training_digest(spark, base), part)
 
 
 def _saved(spark: SparkSession, path: str) -> bool:
@@ -142,6 +151,88 @@ def evaluate_models_by_split(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------------------
+# Learners that train in one stage.
+
+def _together(spark: SparkSession, base: str, encoder: StringIndexerModel) -> DataFrame:
+    """Train and valid runners with their 24 inputs as an array, as these learners take them."""
+    rows = labelled_rows(spark, base).where(F.col("split").isin("train", "valid"))
+    return M.inputs_of(rows, encoder).select(
+        F.xxhash64("race_id", "horse_id").alias("row_order"), "features", "y", (F.col("split") == "valid").alias("valid"))
+
+
+def boosted_rounds(spark: SparkSession, base: str, most: int = 10_000, patience: int = 1_000,
+                   at_a_time: int = 1_000, name: str = MODEL_NAME) -> DataFrame:
+    """Every round of boosted trees until the validation AUC has not risen for ``patience`` rounds.
+
+    Rounds are stored ``at_a_time``, so a run that was interrupted goes on after the last ones.
+    """
+    encoder = fitted_encoder(spark, base, name)
+    rows = _together(spark, base, encoder).persist()
+    categories = {FEATURES.index(c) for c in CATEGORIES}
+    edges = boosting.bin_edges(rows.where(~F.col("valid")), "features", len(FEATURES), categories)
+    path = _path(spark, base, name, "boosted_rounds")
+    schema = spark.createDataFrame([], boosting.ROUND).schema
+    try:
+        while True:
+            stored = current_table(spark, path, schema)
+            earlier = [] if stored is None else stored.orderBy("round").collect()
+            best = best_round(earlier)
+            if earlier and (len(earlier) >= most or len(earlier) - best >= patience):
+                break
+            append_rows(boosting.boost(rows, edges, categories, earlier, min(at_a_time, most - len(earlier)), patience,
+                                       M.GBT_STEP, M.GBT_MIN_LEAF), path)
+    finally:
+        rows.unpersist()
+    model = _path(spark, base, name, "boosted")
+    write_table(stored.where(F.col("round") <= best), f"{model}/trees")
+    write_table(spark.createDataFrame([(i, cut) for i, cut in enumerate(edges)], "input int, edges array<double>"), f"{model}/edges")
+    return stored.withColumn("kept", F.col("round") == best)
+
+
+def best_round(rounds: list) -> int:
+    """The first round of the highest validation AUC; 1 if no round has one."""
+    scored = [r for r in rounds if r.valid_auc is not None]
+    return min(scored, key=lambda r: (-r.valid_auc, r.round)).round if scored else 1
+
+
+def gbt_auc_rounds(spark: SparkSession, base: str) -> DataFrame:
+    """AUC on both splits after every boosting round, and which round the stored model ends with."""
+    return boosted_rounds(spark, base).select("round", "train_auc", "valid_auc", "kept")
+
+
+def boosted_chances(spark: SparkSession, base: str, rows: DataFrame, column: str = "pred_boosted",
+                    name: str = MODEL_NAME) -> DataFrame:
+    """``rows`` of the training set's form with the stored boosted trees' top-three probability."""
+    model = _path(spark, base, name, "boosted")
+    trees = spark.read.parquet(f"{model}/trees").orderBy("round").collect()
+    edges = [r.edges for r in spark.read.parquet(f"{model}/edges").orderBy("input").collect()]
+    encoder = StringIndexerModel.load(_path(spark, base, name, "encoder"))
+    return M.inputs_of(rows, encoder).withColumn(column, boosting.top3_chance(F.col("features"), edges, trees)).select(
+        *rows.columns, column)
+
+
+def mlp_epoch_log(spark: SparkSession, base: str, name: str = MODEL_NAME) -> DataFrame:
+    """Train the normalised network and store it; loss and accuracy on both splits after every epoch."""
+    rows = _together(spark, base, fitted_encoder(spark, base, name))
+    path = _path(spark, base, name, "network")
+    write_table(network.train_network(rows, seed=M.SEED), path)
+    return spark.read.schema(network.EPOCH).parquet(path).select("epoch", "split", "rows", "loss", "accuracy")
+
+
+def network_chances(spark: SparkSession, base: str, rows: DataFrame, column: str = "pred_network",
+                    name: str = MODEL_NAME) -> DataFrame:
+    """``rows`` of the training set's form with the stored network's top-three probability."""
+    last = spark.read.parquet(_path(spark, base, name, "network")).where(F.col("weights").isNotNull()).first()
+    net = network.Network(len(FEATURES), network.UNITS, last.weights)
+    encoder = StringIndexerModel.load(_path(spark, base, name, "encoder"))
+    chance = network.top3_chance(F.col("features"), net, last["mean"], last["variance"])
+    return M.inputs_of(rows, encoder).withColumn(column, chance).select(*rows.columns, column)
+
+
+# ---------------------------------------------------------------------------
+# What the stored trees show.
+
 def boosting_curve_of(spark: SparkSession, base: str, model: PipelineModel) -> DataFrame:
     """Log loss on the train and valid splits after each boosting round.
 
