@@ -20,6 +20,54 @@ TREE_SIZE = 62
 ROLE_POSITIONS = {"sire": 0, "damsire": 32}
 
 
+def ancestor_paths(before: str = "", generations: int = 5) -> list[str]:
+    """The places of the tree in page order, each named by its path from the horse: F, FF, FFF and so on."""
+    if len(before) == generations:
+        return []
+    return [path for side in "FM" for path in (before + side, *ancestor_paths(before + side, generations))]
+
+
+def complete_trees(pedigree: DataFrame) -> DataFrame:
+    """One row per horse with all 62 ancestors."""
+    return pedigree.where(F.size("ancestors") == TREE_SIZE).dropDuplicates(["horse_id"])
+
+
+def pedigree_by_path(pedigree: DataFrame) -> DataFrame:
+    """The ancestors of each horse with a complete tree, in a column for each path."""
+    return complete_trees(pedigree).select("horse_id", *(
+        F.col("ancestors")[place].alias(path) for place, path in enumerate(ancestor_paths())))
+
+
+def inbreeding(pedigree: DataFrame) -> DataFrame:
+    """Ancestors on both sides of a horse, with what each adds to its inbreeding.
+
+    A cross is a place on the sire's side and one on the dam's that hold the same name,
+    while the lines from both down to the horse share none.  It adds half to the power
+    of both generations less one.  A tree has 31 places on a side, so a horse's
+    crosses are found within its row.
+    """
+    paths = ancestor_paths()
+    name = {path: F.col("ancestors")[place] for place, path in enumerate(paths)}
+
+    def side(first: str):
+        return F.array(*(F.struct(
+            name[path].alias("name"), F.lit(len(path)).alias("generation"),
+            F.array_compact(F.array(*(name[path[:n]] for n in range(1, len(path)))).cast("array<string>")).alias("line"))
+            for path in paths if path[0] == first))
+
+    def crosses(a):
+        met = F.filter("dams", lambda b: (a["name"] == b["name"]) & ~F.arrays_overlap(a["line"], b["line"]))
+        return F.transform(met, lambda b: F.struct(a["name"].alias("ancestor"), a["generation"].alias("sire_generation"),
+                                                   b["generation"].alias("dam_generation")))
+
+    sides = complete_trees(pedigree).select("horse_id", side("F").alias("sires"), side("M").alias("dams"))
+    found = sides.select("horse_id", F.inline(F.flatten(F.transform("sires", crosses))))
+    share = F.pow(F.lit(0.5), F.col("sire_generation") + F.col("dam_generation") - 1)
+    return found.groupBy("horse_id", "ancestor").agg(
+        F.count("*").cast("int").alias("crosses"), F.min("sire_generation").alias("sire_generation"),
+        F.min("dam_generation").alias("dam_generation"), F.sum(share).alias("inbreeding"))
+
+
 def valid_pedigree(pedigree: DataFrame) -> DataFrame:
     """One row per horse with a complete tree: ``horse_id, sire, damsire``."""
     rows = pedigree.select("horse_id", F.size("ancestors").alias("_size"),

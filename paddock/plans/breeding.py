@@ -21,6 +21,16 @@ def with_pedigree(spark: SparkSession, base: str) -> DataFrame:
                                  read_table(spark, base, "pedigree"))
 
 
+def pedigree_by_path(spark: SparkSession, base: str) -> DataFrame:
+    """The 62 ancestors of each horse in columns named by their paths."""
+    return lineage.pedigree_by_path(read_table(spark, base, "pedigree"))
+
+
+def inbreeding_by_ancestor(spark: SparkSession, base: str) -> DataFrame:
+    """Ancestors that a horse has on both sides, and how much each adds to its inbreeding."""
+    return lineage.inbreeding(read_table(spark, base, "pedigree"))
+
+
 def horse_year_record(spark: SparkSession, base: str, start: int = WINDOW_START,
                       end: int = WINDOW_END) -> DataFrame:
     """Central wins, finished starts and prize per year and horse."""

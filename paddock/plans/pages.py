@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import extract as X
+from paddock.operators.schedule import broken_pages
 from paddock.session import dataset_dir
 from paddock.sources import pages as P
+from paddock.sources.grids import table_grids
+from paddock.sources.page_files import read_page_files, write_page_files
 from paddock.sources.store import keyed_upsert, working_table, write_table
 from paddock.sources.tables import HISTORY_COLUMNS, RESULT_COLUMNS, read_table
 from paddock.sources.versions import append_rows, current_table
@@ -181,6 +184,41 @@ def extraction_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit
 
 
+def html_table_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every place in the grid of every table of the stored pages, spanning cells repeated."""
+    return table_grids(stored_pages(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# All captures, those of the season crawl included.
+
+def all_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Stored pages of both crawls; ``main`` tells those of the main crawl, which count first at one instant."""
+    season = read_table(spark, base, "season_pages")
+    return stored_pages(spark, base).withColumn("main", F.lit(1)).unionByName(season.withColumn("main", F.lit(0)))
+
+
+def page_files(spark: SparkSession, base: str) -> DataFrame:
+    """Store the newest capture of every page as a file of its own, and read the pages back from the files."""
+    newest = F.max_by("body", F.struct("captured_at", "main", F.octet_length("body"), "body")).alias("body")
+    folder = dataset_dir(spark, base, "page_files")
+    write_page_files(all_captures(spark, base).groupBy("kind", "page_key").agg(newest), folder)
+    return read_page_files(spark, folder)
+
+
+def pages_to_refetch(spark: SparkSession, base: str) -> DataFrame:
+    """Pages whose newest capture is broken, with the last good one, which is stored for extraction until then."""
+    captures = all_captures(spark, base)
+    newest_copy = F.max_by("body", F.struct("main", F.octet_length("body"), "body")).alias("body")
+    captures = working_table(captures.groupBy("kind", "page_key", "captured_at").agg(newest_copy), "captures")
+    elements = walked(captures, AUDIT_TAGS, "captures")
+    audit = working_table(X.extraction_audit(P.decode_status(elements), elements), "captures-audit")
+    listed = broken_pages(audit)
+    good = listed.select("kind", "page_key", F.col("last_good_at").alias("captured_at"))
+    write_table(captures.join(good, ["kind", "page_key", "captured_at"], "left_semi"), dataset_dir(spark, base, "last_good_pages"))
+    return listed
+
+
 # ---------------------------------------------------------------------------
 # Upserts into stored tables.
 
