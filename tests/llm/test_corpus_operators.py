@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -123,6 +124,50 @@ def test_links_lists_and_tables_do_not_cut_a_text(around):
         "Title", "Short start.", "one", "two", "word " * 30 + "link tail", "cell", "other", "The last words."]
 
 
+STORY = "<h1>Title</h1><p>" + "story " * 20 + "</p>"
+STORY_TEXT = "Title\n" + ("story " * 20).strip()
+
+
+@pytest.mark.parametrize("page", [
+    # Comments marked up as articles, also more of them than story, and closed or not.
+    f"<article>{STORY}</article><div id='comments'><article class='comment-body'><p>{'nice ' * 9}</p></article></div>",
+    f"<article>{STORY}<section class='comments'><article><p>{'nice ' * 90}</p></article></section></article>",
+    f"<div class='post'>{STORY}</div><div class='comment-list'>{'<p>nice one indeed</p>' * 40}</div>",
+    # Teasers beside the story.
+    f"<main>{STORY}</main><aside><article><h2>Other</h2><p>{'teaser ' * 30}</p></article></aside>",
+    # Wrappers named after what stands beside the story, and a form around the whole page.
+    f"<div class='layout with-sidebar'><div>{STORY}</div><div class='sidebar'>{'<p>beside</p>' * 5}</div></div>",
+    f"<form id='page'><div class='has-nav'><article>{STORY}</article></div></form>",
+    # A menu that is never closed.
+    f"<nav><ul><li>one<li>two<article>{STORY}</article>",
+])
+def test_articles_come_without_comments_and_teasers(page):
+    penalties = {"p": 0.02, "h1": 0.02, "div": 3.0, "article": 0.02, "li": 6.0, "a": 6.0}
+    assert maintext.main_text(f"<html><body>{page}</body></html>", penalties) == STORY_TEXT
+
+
+def test_a_listed_word_in_a_longer_name_does_not_drop_a_paragraph():
+    page = f"<article>{STORY}<p class='market-share'>Their share grew.</p><p class='ad'>Buy now.</p></article>"
+    assert maintext.main_text(page, {}) == STORY_TEXT + "\nTheir share grew."
+
+
+def test_best_region_equals_trying_all():
+    draw = random.Random(9)
+    for _ in range(200):
+        scores = [draw.choice([-3.0, -1.0, 0.0, 1.0, 2.0]) for _ in range(draw.randrange(9))]
+        sums = [sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        region = maintext.best_region(scores)
+        assert (sum(scores[slice(*region)]) if region else 0) == max([0, *sums])
+
+
+@pytest.mark.parametrize("piece", ["<p>some words", "<li>item<b>", "<div>x", "</div>y", "<td>z<i>", "<ul><li>a"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    page = piece * (500_000 // len(piece))
+    start = time.perf_counter()
+    maintext.main_text(page, {})
+    assert time.perf_counter() - start < 15
+
+
 def test_archives_are_found_and_read_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_CAPTURES", 3)
     long = "é" * 60
