@@ -21,6 +21,9 @@ from paddock.operators.clean import CLEAN_HISTORY_CTE, CLEAN_INFO_CTE, CLEAN_RES
 
 N_LAST = 5
 
+# Starts of one horse that a task pairs with runners at a time.
+SLICE_ROWS = 10_000
+
 _DAY_ORDER = "PARTITION BY horse_id ORDER BY _d"
 
 
@@ -129,29 +132,46 @@ def jockey_form(runner_rows: DataFrame) -> DataFrame:
         F.when(F.col("jockey_starts") > 0, F.col("jockey_top3") / F.col("jockey_starts")).alias("jockey_top3_rate"))
 
 
+def numbered_pairs(runner_rows: DataFrame, clean_hist: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Every runner with each earlier finished start of its horse, numbered by ``no`` from 0, newest first.
+
+    A start's place among all starts of its horse follows from counts per day, and so
+    does the number of starts that are no earlier than a race, which is what a runner's
+    numbering leaves out.  Places are cut into slices of ``slice_rows``, and runners meet one
+    slice at a time, so the pairs of a horse with very many starts spread over many tasks.
+    Starts on one day are ordered by ``source_pos`` (the top row of a page is the newest).
+    """
+    r = runner_rows.select("race_id", "horse_id", F.col("race_date").alias("day"))
+    h = clean_hist.select("horse_id", "source_pos", F.col("race_date").alias("day"), "meeting", "rank", "central")
+    days = h.groupBy("horse_id", "day").agg(F.count(F.lit(1)).alias("n")).unionByName(
+        r.select("horse_id", "day", F.lit(0).cast("long").alias("n")).distinct())
+    days = days.groupBy("horse_id", "day").agg(F.sum("n").alias("n"))
+    horse = Window.partitionBy("horse_id")
+    newest_first = horse.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select("*", F.sum("n").over(newest_first).alias("since"), F.sum("n").over(horse).alias("all"))
+    in_day = F.row_number().over(Window.partitionBy("horse_id", "day").orderBy("source_pos"))
+    starts = h.join(days, ["horse_id", "day"]).withColumn("place", F.col("since") - F.col("n") + in_day - 1).select(
+        "horse_id", "source_pos", F.col("day").alias("history_date"), "meeting", "rank", "central", "place",
+        F.floor(F.col("place") / slice_rows).alias("slice"))
+    reached = F.sequence(F.floor(F.col("since") / slice_rows), F.floor((F.col("all") - 1) / slice_rows))
+    runners = r.join(days, ["horse_id", "day"]).where(F.col("since") < F.col("all")).select(
+        "race_id", "horse_id", "since", F.explode(reached).alias("slice"))
+    return runners.join(starts, ["horse_id", "slice"]).where(F.col("place") >= F.col("since")).withColumn(
+        "no", (F.col("place") - F.col("since")).cast("int"))
+
+
 def prior_starts(runner_rows: DataFrame, clean_hist: DataFrame) -> DataFrame:
     """Every earlier finished start of each runner's horse, as explicit pairs.
 
-    An equi-join on ``horse_id`` with the residual ``history date <
-    race date``; runners without an earlier start give no rows.
+    Runners without an earlier start give no rows.
     """
-    r = runner_rows.select("race_id", "horse_id", "race_date")
-    h = clean_hist.select("horse_id", "source_pos", F.col("race_date").alias("history_date"),
-                          "meeting", "rank", "central")
-    return r.join(h, "horse_id").where(F.col("history_date") < F.col("race_date")).select(
+    return numbered_pairs(runner_rows, clean_hist).select(
         "race_id", "horse_id", "source_pos", "history_date", "meeting", "rank", "central")
 
 
-def start_sequence(pairs: DataFrame) -> DataFrame:
-    """Numbers each runner's earlier starts from 0, newest first.
-
-    Ties on the date are broken by ``source_pos`` ascending (the top row
-    of a horse page is the newest).  The window is clustered on the
-    runner, which the preceding join on ``horse_id`` already satisfies.
-    """
-    w = Window.partitionBy("race_id", "horse_id").orderBy(F.desc("history_date"), F.asc("source_pos"))
-    return pairs.select("race_id", "horse_id", "source_pos", "history_date",
-                        (F.row_number().over(w) - 1).cast("int").alias("no"))
+def start_sequence(runner_rows: DataFrame, clean_hist: DataFrame) -> DataFrame:
+    """Each runner's earlier starts numbered from 0, newest first."""
+    return numbered_pairs(runner_rows, clean_hist).select("race_id", "horse_id", "source_pos", "history_date", "no")
 
 
 # ---------------------------------------------------------------------------

@@ -44,7 +44,8 @@ def prior_starts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def start_sequence(spark: SparkSession, base: str) -> DataFrame:
-    return form.start_sequence(prior_starts(spark, base))
+    """Each runner's earlier finished starts numbered from the newest."""
+    return form.start_sequence(cleaned_runners(spark, base), cleaned_history(spark, base))
 
 
 def jockey_form(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from statistics import mean
 
 from paddock.operators import form
@@ -109,3 +110,21 @@ def test_prior_starts_pairs_are_strictly_earlier(spark):
     pairs = form.prior_starts(run_df, hist_df).collect()
     want = sum(1 for r in runners for h in history if h[0] == r[1] and h[2] < r[2])
     assert len(pairs) == want
+
+
+def test_starts_of_a_very_busy_horse_are_numbered_over_many_slices(spark):
+    """A horse ID made up for half of all rows: pairs and numbers equal the plain join, and no slice holds more than its share."""
+    rng = random.Random(6)
+    horses = [f"h{i}" for i in range(12)]
+    history = _history(rng, horses) + [("busy", i, dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(30)), 1, True) for i in range(90)]
+    runners = _runners(rng, [*horses, "busy"], history) + [("late", "busy", dt.date(2025, 1, 1)), ("first", "busy", dt.date(2023, 1, 1))]
+    hist_df = spark.createDataFrame([(*h, "x") for h in history], "horse_id string, source_pos int, race_date date, rank int, central boolean, meeting string")
+    run_df = spark.createDataFrame(runners, "race_id string, horse_id string, race_date date")
+    pairs = form.numbered_pairs(run_df, hist_df, slice_rows=7).collect()
+    want = set()
+    for race, horse, day in runners:
+        earlier = sorted((h for h in history if h[0] == horse and h[2] < day), key=lambda h: (-h[2].toordinal(), h[1]))
+        want |= {(race, horse, h[1], h[2], no) for no, h in enumerate(earlier)}
+    assert {(r.race_id, r.horse_id, r.source_pos, r.history_date, r.no) for r in pairs} == want and len(pairs) == len(want)
+    starts = {(r.horse_id, r.slice, r.source_pos) for r in pairs}
+    assert max(Counter(s[:2] for s in starts).values()) == 7 and len({s[1] for s in starts if s[0] == "busy"}) == 13
