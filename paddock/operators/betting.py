@@ -15,7 +15,7 @@ from paddock.functions import racing as R
 
 THRESHOLD = 0.5
 TARGET_RETURN = 5000
-WIN = "単勝"
+WIN, PLACE, QUINELLA = "単勝", "複勝", "馬連"
 
 # Bet types whose selection names the finishing order.
 ORDERED_TYPES = ("馬単", "三連単")
@@ -95,6 +95,51 @@ def expand_payouts(payouts: DataFrame) -> DataFrame:
     ).withColumn("payout_rate", F.col("payout") / 100.0)
 
 
+def with_numbers(expanded: DataFrame) -> DataFrame:
+    """Payout items with their winning numbers as a list, sorted unless the bet asks for the order."""
+    numbers = F.regexp_extract_all("selection", F.lit("([0-9]+)")).cast("array<int>")
+    ordered = F.coalesce(F.col("bet_type").isin(*ORDERED_TYPES), F.lit(False))
+    return expanded.withColumn("numbers", F.coalesce(numbers, F.array().cast("array<int>"))).select(
+        "race_id", "bet_type", "pos",
+        F.when(ordered, F.col("numbers")).otherwise(F.array_sort("numbers")).alias("numbers"),
+        ordered.alias("ordered"), "payout")
+
+
+def picked_numbers(scored: DataFrame) -> DataFrame:
+    """Each model's scored horse numbers of a race, and whether both picking rules take them.
+
+    A number takes part once; runners without one are left out.  Null scores are never picked.
+    """
+    race = Window.partitionBy("model", "race_id")
+    ties = F.count(F.lit(1)).over(Window.partitionBy("model", "race_id", "score"))
+    rank = F.when(F.col("score").isNotNull(), F.rank().over(race.orderBy(F.desc("score"))) + (ties - 1) / 2.0)
+    ranked = scored.withColumn("score_rank", rank).where(F.col("horse_no").isNotNull())
+    return ranked.groupBy("model", "race_id", "race_date", F.col("horse_no").cast("int").alias("horse_no")).agg(
+        F.coalesce(F.max("score") >= THRESHOLD, F.lit(False)).alias("pick_threshold"),
+        F.coalesce(F.min("score_rank") <= 3, F.lit(False)).alias("pick_top_n"))
+
+
+def place_and_quinella(numbers: DataFrame) -> DataFrame:
+    """A place bet on each number of a race, and a quinella on each pair; a bet is picked if all its numbers are."""
+    race = ["model", "race_id", "race_date"]
+    rules = ["pick_threshold", "pick_top_n"]
+    single = numbers.select(*race, F.lit(PLACE).alias("bet_type"), F.array("horse_no").alias("numbers"), *rules)
+    other = numbers.select("model", "race_id", F.col("horse_no").alias("_no"), *(F.col(c).alias(f"_{c}") for c in rules))
+    pairs = numbers.join(other, ["model", "race_id"]).where(F.col("horse_no") < F.col("_no"))
+    return single.unionByName(pairs.select(*race, F.lit(QUINELLA).alias("bet_type"), F.array("horse_no", "_no").alias("numbers"),
+                                           *((F.col(c) & F.col(f"_{c}")).alias(c) for c in rules)))
+
+
+def settle_numbers(bets: DataFrame, payouts: DataFrame, stake: int = 100) -> DataFrame:
+    """Every bet settled for ``stake`` yen by the payout on exactly its numbers; without one it is lost."""
+    won = payouts.groupBy("race_id", "bet_type", "numbers").agg(F.min_by("payout", "pos").alias("payout"))
+    returned = F.coalesce(F.col("payout") * stake / 100, F.lit(0)).cast("long")
+    return bets.join(won, ["race_id", "bet_type", "numbers"], "left").select(
+        "model", "race_id", "race_date", "bet_type", F.array_join(F.col("numbers").cast("array<string>"), "-").alias("selection"),
+        "pick_threshold", "pick_top_n", F.lit(stake).cast("long").alias("stake"), returned.alias("returned"),
+        (returned - stake).alias("profit"))
+
+
 def win_payouts(expanded: DataFrame) -> DataFrame:
     """Win payouts keyed by race and horse number; a dead heat gives several.
 

@@ -170,8 +170,8 @@ def _row_links(elements: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Race pages.
 
-def extract_results(elements: DataFrame) -> DataFrame:
-    """Result rows of race pages, with IDs from each row's own links."""
+def result_rows(elements: DataFrame) -> DataFrame:
+    """Result rows of race pages with their place in the table, and IDs from each row's own links."""
     race = _of_kind(elements, "race")
     result_tables = tables(race).where(F.col("summary") == RESULT_SUMMARY).select(*PAGE, "table_idx")
     all_rows = table_rows(race).join(result_tables, PAGE + ["table_idx"])
@@ -188,9 +188,41 @@ def extract_results(elements: DataFrame) -> DataFrame:
         R.first_digit_run("_j").alias("jockey_id"),
         *RESULT_COLUMNS,
         "captured_at",
+        "row_idx",
     )
 
 
+def extract_results(elements: DataFrame) -> DataFrame:
+    """Result rows of race pages in the form of the stored table."""
+    return result_rows(elements).drop("row_idx")
+
+
+def whole_result_pages(elements: DataFrame) -> DataFrame:
+    """The newest capture of each race that has a result table."""
+    found = tables(_of_kind(elements, "race")).where(F.col("summary") == RESULT_SUMMARY)
+    return found.groupBy("kind", "page_key").agg(F.max("captured_at").alias("captured_at"))
+
+
+def corrections(stored: DataFrame, elements: DataFrame) -> DataFrame:
+    """Fields in which the newest result page of a race differs from its stored rows.
+
+    A runner on one side only differs in every field that it has there.  Races that
+    are missing on either side don't count.
+    """
+    key, fields = ["race_id", "horse_id"], ["jockey_id", *RESULT_COLUMNS]
+    newest = whole_result_pages(elements)
+    rows = result_rows(elements.join(newest, PAGE, "left_semi")).where(F.col("horse_id").isNotNull())
+    own = F.struct(*(clean_text(c).alias(c) for c in fields))
+    page = rows.groupBy(*key).agg(F.min_by(own, "row_idx").alias("page"))
+    kept = stored.groupBy(*key).agg(F.min(own).alias("stored"))
+    races = newest.select(F.col("page_key").alias("race_id"), "captured_at").join(stored.select("race_id").distinct(), "race_id")
+    both = kept.join(page, key, "full").join(races, "race_id")
+    values = F.inline(F.array(*(F.struct(F.lit(c).alias("field"), F.col("stored")[c].alias("stored_value"),
+                                         F.col("page")[c].alias("page_value")) for c in fields)))
+    return both.select(*key, "captured_at", values).where(~F.col("stored_value").eqNullSafe(F.col("page_value"))).select(
+        *key, "field", "stored_value", "page_value", "captured_at")
+
+
 def extract_payout_rows(elements: DataFrame) -> DataFrame:
     """Payout table rows as stored: one row per bet type, items one per line."""
     race = _of_kind(elements, "race")

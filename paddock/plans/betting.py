@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import betting as B
+from paddock.operators import clean
 from paddock.operators.clean import CLEAN_INFO_CTE, CLEAN_RESULTS_CTE, RUNNERS_CTE
 from paddock.plans.cleaning import cleaned_info, cleaned_results, cleaned_runners
-from paddock.plans.features import build_training_set
+from paddock.plans.features import build_training_set, training_rows
 from paddock.plans.models import gbt_model, mlp_model
 from paddock.plans.scoring import score_cards
 from paddock.sources.store import working_table
@@ -51,12 +52,7 @@ def expand_payouts(spark: SparkSession, base: str) -> DataFrame:
 
 def expand_payouts_by_type(spark: SparkSession, base: str) -> DataFrame:
     """The winning numbers of every bet type as lists, in finishing order where the bet asks for it."""
-    numbers = F.regexp_extract_all("selection", F.lit("([0-9]+)")).cast("array<int>")
-    ordered = F.coalesce(F.col("bet_type").isin(*B.ORDERED_TYPES), F.lit(False))
-    return expand_payouts(spark, base).withColumn("numbers", F.coalesce(numbers, F.array().cast("array<int>"))).select(
-        "race_id", "bet_type", "pos",
-        F.when(ordered, F.col("numbers")).otherwise(F.array_sort("numbers")).alias("numbers"),
-        ordered.alias("ordered"), "payout")
+    return B.with_numbers(expand_payouts(spark, base))
 
 
 def win_payouts(spark: SparkSession, base: str) -> DataFrame:
@@ -133,6 +129,27 @@ def backtest_model_scores(spark: SparkSession, base: str, year: int = BACKTEST_Y
     return bets
 
 
+def settle_place_bets(spark: SparkSession, base: str) -> DataFrame:
+    """Every place and quinella bet of the season, with both models' picks, settled for 100 yen.
+
+    Stores the picked bets, and the stakes and returns of each model, picking rule and
+    bet type, beside the result.
+    """
+    info = clean.clean_race_info(read_table(spark, base, "season_info"))
+    runners = training_rows(clean.runners(clean.clean_race_results(read_table(spark, base, "season_results")), info),
+                            clean.clean_history(read_table(spark, base, "season_history")))
+    scored = score_cards(runners, gbt_model(spark, base), mlp_model(spark, base)).withColumnsRenamed(
+        {"pred_gbt": "gbt", "pred_mlp": "mlp"}).join(info.select("race_id", "race_date"), "race_id")
+    numbers = B.picked_numbers(scored.unpivot(["race_id", "race_date", "horse_no"], ["gbt", "mlp"], "model", "score"))
+    payouts = B.with_numbers(B.expand_payouts(read_table(spark, base, "season_payouts")))
+    bets = working_table(B.settle_numbers(B.place_and_quinella(numbers), payouts), "bets-places")
+    rules = bets.unpivot(["model", "bet_type", "stake", "returned", "profit"], ["pick_threshold", "pick_top_n"], "rule", "picked")
+    working_table(bets.where("pick_threshold or pick_top_n"), "picked-places")
+    working_table(rules.where("picked").groupBy("model", "rule", "bet_type").agg(
+        F.count("*").alias("bets"), *(F.sum(c).alias(c) for c in ("stake", "returned", "profit"))), "profit-places")
+    return bets
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -198,6 +198,17 @@ def all_captures(spark: SparkSession, base: str) -> DataFrame:
     return stored_pages(spark, base).withColumn("main", F.lit(1)).unionByName(season.withColumn("main", F.lit(0)))
 
 
+def stored_race_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What the newest whole page of each race of the season says otherwise than its stored results.
+
+    A page that was cut off lacks its last tag, which reads the same in all charsets of these pages.
+    """
+    ended = F.decode("body", "ISO-8859-1").rlike(r"(?i)</html\s*>")
+    pages = read_table(spark, base, "season_pages").where((F.col("kind") == "race") & ended)
+    elements = walked(pages, X.TAGS_FOR["race"], "season")
+    return X.corrections(read_table(spark, base, "season_results"), elements)
+
+
 def page_files(spark: SparkSession, base: str) -> DataFrame:
     """Store the newest capture of every page as a file of its own, and read the pages back from the files."""
     newest = F.max_by("body", F.struct("captured_at", "main", F.octet_length("body"), "body")).alias("body")
