@@ -30,6 +30,9 @@ CONTENT_SHARE = 0.5
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_LINES = 64
 
+#: Stretches of different texts that make up a chain to learn from.
+JOINED = 4
+
 FEATURES = 9
 MEASURED = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
@@ -84,8 +87,8 @@ class LineField:
             labels.append(step[labels[-1]])
         return np.array(labels[::-1])
 
-    def fit(self, chains: list[np.ndarray], labels: np.ndarray, rounds: int = 120, rate: float = 0.2) -> list[float]:
-        """Raise the likelihood that every line of a chain has the chain's label.
+    def fit(self, chains: list[np.ndarray], labels: list[np.ndarray], rounds: int = 120, rate: float = 0.2) -> list[float]:
+        """Raise the likelihood of each chain's ``labels``, one for each line.
 
         Forward and backward sums run over all chains at once, padded to the
         longest.  Returns the mean loss of each round.
@@ -95,7 +98,9 @@ class LineField:
         there = np.zeros((longest, len(chains)), dtype=bool)
         for i, chain in enumerate(chains):
             x[:len(chain), i], there[:len(chain), i] = chain, True
-        target = np.eye(2)[labels]
+        target = np.zeros((longest, len(chains), 2))
+        for i, own in enumerate(labels):
+            target[np.arange(len(own)), i, own] = 1
         moved = [np.zeros_like(self.votes), np.zeros_like(self.steps)]
         losses = []
         for _ in range(rounds):
@@ -113,12 +118,12 @@ class LineField:
             own = np.zeros(len(chains))
             for t in range(longest):
                 mine = there[t][:, None]
-                d_votes += x[t].T @ (mine * (target - np.exp(forward[t] + backward[t] - total[:, None])))
-                own += there[t] * (votes[t] * target).sum(axis=1)
+                d_votes += x[t].T @ (mine * (target[t] - np.exp(forward[t] + backward[t] - total[:, None])))
+                own += there[t] * (votes[t] * target[t]).sum(axis=1)
                 if t:
                     pairs = forward[t - 1][:, :, None] + self.steps + (votes[t] + backward[t])[:, None, :]
                     pairs = np.exp(pairs - total[:, None, None])
-                    wanted = target[:, :, None] * target[:, None, :]
+                    wanted = target[t - 1][:, :, None] * target[t][:, None, :]
                     d_steps += (mine[:, :, None] * (wanted - pairs)).sum(axis=0)
                     own += there[t] * (wanted * self.steps).sum(axis=(1, 2))
             losses.append(float((total - own).sum() / there.sum()))
@@ -140,8 +145,8 @@ def learn_lines(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCU
     """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) calls good, 1, or bad, 0.
 
     Of each class, the ``documents`` lowest hashed ids of ``labels`` are looked
-    up, and ``lines`` neighbouring lines of each text are used.  All lines of a document
-    carry its label; of texts that share an id the least counts.  Rows with a
+    up, and ``lines`` neighbouring lines of each text are used.  Lines carry the label of
+    their document, and those of several documents are joined; of texts that share an id the least counts.  Rows with a
     null in any column teach nothing, and without both classes every line
     counts as content.
     """
@@ -153,12 +158,22 @@ def learn_lines(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCU
     rows = rows.select("doc_id", "quality", sample("text").alias("lines")).where(F.size("lines") > 0).collect()
     rows.sort(key=lambda r: (r.doc_id, r.quality))
     field = LineField()
-    targets = np.array([int(r.quality) for r in rows], dtype=np.int64)
-    if len(set(targets.tolist())) == 2:
-        field.fit([np.array(r.lines) for r in rows], targets)
+    if len({int(r.quality) for r in rows}) == 2:
+        field.fit(*joined_chains([(np.array(r.lines), int(r.quality)) for r in rows]))
     return field
 
 
+def joined_chains(stretches: list[tuple[np.ndarray, int]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Chains of JOINED stretches of lines from good and bad texts, in mixed order, and the label of each line.
+
+    So the field sees labels change within a text, and learns how seldom they do.
+    """
+    order = np.random.default_rng(0).permutation(len(stretches)).tolist()
+    parts = [[stretches[i] for i in order[start:start + JOINED]] for start in range(0, len(order), JOINED)]
+    return ([np.concatenate([lines for lines, _ in part]) for part in parts],
+            [np.concatenate([np.full(len(lines), label) for lines, label in part]) for part in parts])
+
+
 def repeated_words(words: list) -> int:
     """Words inside a window of WINDOW_WORDS words whose sequence occurs twice or more."""
     windows = list(zip(*(words[i:] for i in range(WINDOW_WORDS))))
