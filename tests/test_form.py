@@ -128,3 +128,13 @@ def test_starts_of_a_very_busy_horse_are_numbered_over_many_slices(spark):
     assert {(r.race_id, r.horse_id, r.source_pos, r.history_date, r.no) for r in pairs} == want and len(pairs) == len(want)
     starts = {(r.horse_id, r.slice, r.source_pos) for r in pairs}
     assert max(Counter(s[:2] for s in starts).values()) == 7 and len({s[1] for s in starts if s[0] == "busy"}) == 13
+
+
+def test_history_and_runners_are_never_broadcast(spark):
+    """However small Spark takes them for; these rows, made up here, are small enough for any guess."""
+    history = spark.createDataFrame([("h", 0, dt.date(2024, 1, 1), "1東京1", 3, True)],
+                                    "horse_id string, source_pos int, race_date date, meeting string, rank int, central boolean")
+    runners = spark.createDataFrame([("r", "h", dt.date(2024, 3, 1))], "race_id string, horse_id string, race_date date")
+    for found in (form.start_sequence(runners, history),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
