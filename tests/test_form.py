@@ -135,6 +135,7 @@ def test_history_and_runners_are_never_broadcast(spark):
     history = spark.createDataFrame([("h", 0, dt.date(2024, 1, 1), "1東京1", 3, True)],
                                     "horse_id string, source_pos int, race_date date, meeting string, rank int, central boolean")
     runners = spark.createDataFrame([("r", "h", dt.date(2024, 3, 1))], "race_id string, horse_id string, race_date date")
-    for found in (form.start_sequence(runners, history),):
+    for found in (form.start_sequence(runners, history), form.form_features(runners, history),
+                  form.form_features(runners, history).select("race_id", "career_mean_rank")):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
