@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,3 +211,15 @@ def test_calendar_days_take_linked_race_cells_once(spark):
         (dt.date(2025, 4, 5), "https://race.example.test/top/race_list.html?kaisai_date=20250405"),
         (dt.date(2025, 4, 12), "https://race.example.test/top/race_list.html?kaisai_date=20250412"),
     ]
+
+
+def test_decoding_yields_few_pages_at_a_time():
+    """Pages made up here: what a task holds as text doesn't grow with the batches that it is given."""
+    body = '<meta charset="EUC-JP"><p>良</p>'.encode("EUC-JP")
+    count = 3 * P.DECODED_PAGES + 1
+    batch = pa.RecordBatch.from_pylist([{"kind": "race", "page_key": str(i), "captured_at": None, "body": body if i else b"\xff"} for i in range(count)])
+    parts = list(P._decode_batches(iter([batch])))
+    assert max(len(part) for part in parts) == P.DECODED_PAGES
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["page_key"] for r in rows] == [str(i) for i in range(count)]
+    assert [r["ok"] for r in rows] == [False] + [True] * (count - 1) and rows[-1]["text"].endswith("<p>良</p>")
