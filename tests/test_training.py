@@ -152,3 +152,13 @@ def test_stored_learners_score_the_training_set(spark, small_dir):
     log = models.mlp_epoch_log(spark, small_dir)
     assert log.count() == 200 and log.where("loss < 0 or loss is null or isnan(loss) or accuracy not between 0 and 1").count() == 0
     assert models.network_chances(spark, small_dir, features.labelled_rows(spark, small_dir)).where("pred_network is null").count() == 0
+
+
+def test_tasks_with_batches_of_their_own_learn_too(frame):
+    log = sorted(network.train_network(frame, 6, 20, 0.05, [6, 2], tasks=2, own_batches_from=100).collect(), key=lambda r: r[:2])
+    assert [(r.epoch, r.split, r.rows) for r in log] == [(e, s, n) for e in range(1, 7) for s, n in (("train", 180), ("valid", 60))]
+    assert log[-2].loss < log[0].loss and log[-1].accuracy > 0.7
+    net = network.Network(3, [6, 2], log[-1].weights)
+    scored = frame.where("valid").withColumn("p", network.top3_chance(F.col("features"), net, log[-1]["mean"], log[-1].variance))
+    found = metrics.loss_and_accuracy(scored.withColumn("split", F.lit("valid")), prob="p").first()
+    assert (found.loss, found.accuracy) == (pytest.approx(log[-1].loss), pytest.approx(log[-1].accuracy))
