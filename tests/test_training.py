@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import boosting, metrics, network
+from paddock.operators import models as M
 from paddock.plans import features, models
 
 RATE, LEAST = 0.1, 5
@@ -162,3 +163,10 @@ def test_tasks_with_batches_of_their_own_learn_too(frame):
     scored = frame.where("valid").withColumn("p", network.top3_chance(F.col("features"), net, log[-1]["mean"], log[-1].variance))
     found = metrics.loss_and_accuracy(scored.withColumn("split", F.lit("valid")), prob="p").first()
     assert (found.loss, found.accuracy) == (pytest.approx(log[-1].loss), pytest.approx(log[-1].accuracy))
+
+
+def test_rows_are_dealt_out_by_their_number(spark):
+    rows = spark.range(1000).select(F.col("id").alias("race_id"), F.col("id").alias("horse_id"))
+    dealt = M.dealt_out(rows, 50)
+    assert dealt.rdd.getNumPartitions() == 20 and sorted(dealt.collect()) == sorted(rows.collect())
+    assert M.dealt_out(rows, 1000) is rows
