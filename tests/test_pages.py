@@ -223,3 +223,8 @@ def test_decoding_yields_few_pages_at_a_time():
     rows = [row for part in parts for row in part.to_pylist()]
     assert [r["page_key"] for r in rows] == [str(i) for i in range(count)]
     assert [r["ok"] for r in rows] == [False] + [True] * (count - 1) and rows[-1]["text"].endswith("<p>良</p>")
+
+
+def test_elements_side_by_side_share_their_path():
+    first, second = (row for row in P.walk("<table><tr><td>1<td>2</table>", frozenset({"td"})))
+    assert first[6] is second[6] and [a["tag"] for a in first[6]] == ["table", "tr"]
