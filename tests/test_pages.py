@@ -228,3 +228,17 @@ def test_decoding_yields_few_pages_at_a_time():
 def test_elements_side_by_side_share_their_path():
     first, second = (row for row in P.walk("<table><tr><td>1<td>2</table>", frozenset({"td"})))
     assert first[6] is second[6] and [a["tag"] for a in first[6]] == ["table", "tr"]
+
+
+def test_walking_takes_few_pages_at_a_time():
+    """Pages made up here: a task never holds more of them than it walks at once."""
+    body = '<meta charset="UTF-8"><table><tr><td>1<td>2</table>'.encode()
+    count = 2 * P.WALKED_PAGES + 1
+    batch = pa.RecordBatch.from_pylist([{"kind": "race", "page_key": str(i), "captured_at": None, "body": body if i else b"\xff"} for i in range(count)])
+    parts = list(P._walk_batches(frozenset({"td"}), ())(iter([batch])))
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert max(len({r["page_key"] for r in part.to_pylist()}) for part in parts) == P.WALKED_PAGES
+    assert [r["cls"] for r in rows if r["tag"] == P.PAGE_TAG] == ["undecodable"] + ["ok"] * (count - 1)
+    cells = [r for r in rows if r["page_key"] == str(count - 1) and r["tag"] == "td"]
+    assert [(r["text"], r["row_idx"], r["cell_idx"]) for r in cells] == [("1", 0, 0), ("2", 0, 1)]
+    assert [[a["tag"] for a in r["path"]] for r in cells] == [["table", "tr"]] * 2
