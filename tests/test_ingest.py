@@ -45,3 +45,16 @@ def test_repeated_batch_changes_no_stored_table(spark, tiny_dir, tmp_path):
     keys = ["kind", "page_key", "captured_at"]
     assert quarantine.select(*keys).exceptAll(rejected.select(*keys)).count() == 0
     assert rejected.select(*keys).exceptAll(quarantine.select(*keys)).count() == 0
+
+
+def test_rows_of_a_batch_are_extracted_once(spark, tiny_dir, tmp_path, monkeypatch):
+    """The upsert and the summary read the same stored rows, so pages aren't taken apart again for the count."""
+    base = str(tmp_path / "tables")
+    read_table(spark, tiny_dir, "race_pages").write.parquet(os.path.join(base, "race_pages.parquet"))
+    merged = {}
+    upsert = J.keyed_upsert
+    monkeypatch.setattr(J, "keyed_upsert", lambda spark, incoming, path, *a, **k: merged.update(
+        {os.path.basename(path): incoming}) or upsert(spark, incoming, path, *a, **k))
+    found = _summary(J.ingest_crawl_batch(spark, base))
+    assert {t: rows.count() for t, rows in merged.items()} == {t: batch for t, (batch, _) in found.items()}
+    assert all("/batch-" in file for rows in merged.values() for file in rows.inputFiles())
