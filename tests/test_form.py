@@ -15,6 +15,7 @@ from collections import Counter
 from statistics import mean
 
 from paddock.operators import form
+from paddock.plans import features
 
 N = 5
 
@@ -139,3 +140,25 @@ def test_history_and_runners_are_never_broadcast(spark):
                   form.form_features(runners, history).select("race_id", "career_mean_rank")):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_large_tables_are_shared_by_as_many_tasks_as_their_rows_need(spark, small_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    assert [form.form_tasks(spark, n, 10) for n in (0, 10 * cores, 10 * cores + 1, 995)] == [None, None, cores + 1, 100]
+    for job in (features.career_mean_rank, features.form_features):
+        want = sorted(job(spark, small_dir).collect(), key=str)
+        with monkeypatch.context() as patch:
+            patch.setattr(features, "_tasks", lambda *_: 11)
+            found = job(spark, small_dir)
+            assert found.rdd.getNumPartitions() == 11 and sorted(found.collect(), key=str) == want
+
+
+def test_career_figures_do_not_need_the_last_starts(spark):
+    rng = random.Random(8)
+    horses = [f"h{i}" for i in range(20)]
+    history = _history(rng, horses)
+    hist_df = spark.createDataFrame(history, "horse_id string, source_pos int, race_date date, rank int, central boolean")
+    run_df = spark.createDataFrame(_runners(rng, horses, history), "race_id string, horse_id string, race_date date")
+    career = form.form_features(run_df, hist_df, n=0)
+    assert career.columns == ["race_id", "horse_id", "race_date", "career_mean_rank", "central_starts"]
+    assert sorted(career.collect(), key=str) == sorted(form.form_features(run_df, hist_df).select(career.columns).collect(), key=str)
