@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,14 @@ def test_rounds_depend_neither_on_tasks_nor_on_interruptions(frame):
     assert first + boosted(frame, 7, first) == whole
 
 
+def test_rounds_on_several_tasks_do_not_wait_for_each_exchange(frame):
+    want = boosted(frame, 12)
+    start = time.monotonic()
+    assert boosted(frame, 12, tasks=3) == want
+    # Every round has seven exchanges.
+    assert time.monotonic() - start < 40
+
+
 def test_boosting_stops_after_the_best_round(frame):
     found = boosted(frame, 500, patience=20)
     assert len(found) == models.best_round(found) + 20 < 500
