@@ -179,3 +179,13 @@ def test_rows_are_dealt_out_by_their_number(spark):
     dealt = M.dealt_out(rows, 50)
     assert dealt.rdd.getNumPartitions() == 20 and sorted(dealt.collect()) == sorted(rows.collect())
     assert M.dealt_out(rows, 1000) is rows
+
+
+def test_the_network_gets_equal_tasks_for_every_core(spark):
+    """A table in one file is one task, which training would wait for at every step."""
+    rows = spark.range(0, 1000, 1, 1).select(F.col("id").alias("race_id"), F.col("id").alias("horse_id"))
+    cores = spark.sparkContext.defaultParallelism
+    dealt = M.even_tasks(rows, 500)
+    assert dealt.rdd.getNumPartitions() == cores and sorted(dealt.collect()) == sorted(rows.collect())
+    assert M.even_tasks(rows, 900 // cores).rdd.getNumPartitions() == 2 * cores
+    assert M.even_tasks(rows, 1000) is rows
