@@ -16,7 +16,7 @@ from paddock.operators import clean
 from paddock.operators.clean import CLEAN_INFO_CTE, CLEAN_RESULTS_CTE, RUNNERS_CTE
 from paddock.plans.cleaning import cleaned_info, cleaned_results, cleaned_runners
 from paddock.plans.features import build_training_set, training_rows
-from paddock.plans.models import gbt_model, mlp_model
+from paddock.plans.models import both_models
 from paddock.plans.scoring import score_cards
 from paddock.sources.store import working_table
 from paddock.sources.tables import read_table
@@ -104,7 +104,7 @@ def backtest_model_scores(spark: SparkSession, base: str, year: int = BACKTEST_Y
     """
     season = cleaned_info(spark, base).where(F.year("race_date") == year).select("race_id", "race_date")
     runners = build_training_set(spark, base).join(season, "race_id")
-    scored = score_cards(runners, gbt_model(spark, base), mlp_model(spark, base)).withColumnsRenamed(
+    scored = score_cards(runners, *both_models(spark, base)).withColumnsRenamed(
         {"pred_gbt": "gbt", "pred_mlp": "mlp"})
     scored = scored.unpivot(["race_id", "horse_id", "race_date", "horse_no", "win_odds"], ["gbt", "mlp"],
                             "model", "score")
@@ -138,7 +138,7 @@ def settle_place_bets(spark: SparkSession, base: str) -> DataFrame:
     info = clean.clean_race_info(read_table(spark, base, "season_info"))
     runners = training_rows(clean.runners(clean.clean_race_results(read_table(spark, base, "season_results")), info),
                             clean.clean_history(read_table(spark, base, "season_history")))
-    scored = score_cards(runners, gbt_model(spark, base), mlp_model(spark, base)).withColumnsRenamed(
+    scored = score_cards(runners, *both_models(spark, base)).withColumnsRenamed(
         {"pred_gbt": "gbt", "pred_mlp": "mlp"}).join(info.select("race_id", "race_date"), "race_id")
     numbers = B.picked_numbers(scored.unpivot(["race_id", "race_date", "horse_no"], ["gbt", "mlp"], "model", "score"))
     payouts = B.with_numbers(B.expand_payouts(read_table(spark, base, "season_payouts")))

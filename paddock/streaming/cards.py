@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from paddock.operators.report import earliest_capture
 from paddock.operators.schedule import post_and_due_times
 from paddock.plans.cleaning import cleaned_history
-from paddock.plans.models import gbt_model, mlp_model
+from paddock.plans.models import both_models
 from paddock.plans.scoring import card_inputs, report_messages, score_cards
 from paddock.session import dataset_dir
 from paddock.sources.store import write_table
@@ -210,7 +210,7 @@ def stream_prediction_outbox(spark: SparkSession, base: str) -> DataFrame:
     root = dataset_dir(spark, base, "streams", "outbox")
     write_table(cleaned_history(spark, base), f"{root}/history")
     query = outbox_stream(spark, table_path(base, "race_cards"), read_table(spark, base, "race_schedule"),
-                          spark.read.parquet(f"{root}/history"), gbt_model(spark, base), mlp_model(spark, base),
+                          spark.read.parquet(f"{root}/history"), *both_models(spark, base),
                           f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return outbox(spark, f"{root}/table").select("race_id", "due_at", "text")

@@ -189,3 +189,10 @@ def test_the_network_gets_equal_tasks_for_every_core(spark):
     assert dealt.rdd.getNumPartitions() == cores and sorted(dealt.collect()) == sorted(rows.collect())
     assert M.even_tasks(rows, 900 // cores).rdd.getNumPartitions() == 2 * cores
     assert M.even_tasks(rows, 1000) is rows
+
+
+def test_scoring_with_both_models_reads_the_training_set_for_its_name_once(spark, small_dir, monkeypatch):
+    found, digest = [], models.training_digest
+    monkeypatch.setattr(models, "training_digest", lambda *args: found.append(args) or digest(*args))
+    assert models.model_roundtrip(spark, small_dir).where("not same").count() == 0
+    assert len(found) == 1
