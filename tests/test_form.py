@@ -15,7 +15,7 @@ from collections import Counter
 from statistics import mean
 
 from paddock.operators import form
-from paddock.plans import features
+from paddock.plans import cleaning, features
 
 N = 5
 
@@ -162,3 +162,17 @@ def test_career_figures_do_not_need_the_last_starts(spark):
     career = form.form_features(run_df, hist_df, n=0)
     assert career.columns == ["race_id", "horse_id", "race_date", "career_mean_rank", "central_starts"]
     assert sorted(career.collect(), key=str) == sorted(form.form_features(run_df, hist_df).select(career.columns).collect(), key=str)
+
+
+def test_runners_are_not_broadcast_to_meet_their_race(spark, small_dir, capsys):
+    """Spark takes typed results for small, and would join all of them in the task that holds race info."""
+    cleaning.cleaned_runners(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_form_is_shared_by_whole_rounds_of_cores(spark, small_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for found, want in ((None, None), (cores + 1, 2 * cores), (3 * cores, 3 * cores)):
+        monkeypatch.setattr(form, "form_tasks", lambda *_, found=found: found)
+        assert features._tasks(spark, small_dir) == want
