@@ -181,6 +181,14 @@ def test_rows_are_dealt_out_by_their_number(spark):
     assert M.dealt_out(rows, 1000) is rows
 
 
+def test_trees_get_tasks_for_whole_rounds_of_cores(spark):
+    """One task more than there are cores would keep all others waiting in every round."""
+    rows = spark.range(1000).select(F.col("id").alias("race_id"), F.col("id").alias("horse_id"))
+    cores = spark.sparkContext.defaultParallelism
+    dealt = M.dealt_out(rows, 1000 // cores - 1)
+    assert dealt.rdd.getNumPartitions() == 2 * cores and sorted(dealt.collect()) == sorted(rows.collect())
+
+
 def test_the_network_gets_equal_tasks_for_every_core(spark):
     """A table in one file is one task, which training would wait for at every step."""
     rows = spark.range(0, 1000, 1, 1).select(F.col("id").alias("race_id"), F.col("id").alias("horse_id"))
